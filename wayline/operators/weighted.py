@@ -37,18 +37,21 @@ def _fraction(p: float) -> tuple[int, int]:
 def weighted_histogram(df: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:
     """Rows with ``weight >= 1`` summed to one row per group and value (NULL values kept)."""
     return (df.where(F.col(weight) >= 1)
-            .groupBy(*keys, value).agg(F.sum(F.col(weight).cast("long")).alias("_w")))
+            .groupBy(*keys, value).agg(F.sum(F.col(weight).cast("long")).alias("_w"),
+                                       F.count(F.lit(1)).alias("_rows")))
 
 
 def weighted_stats(df: DataFrame, keys: list[str], value: str, weight: str,
                    quantiles: dict[str, float] | None = None, count_name: str = "unique_agents",
-                   total_name: str = "total", mean_name: str = "mean") -> DataFrame:
+                   total_name: str = "total", mean_name: str = "mean",
+                   rows_name: str | None = None) -> DataFrame:
     """Per group: Σw, Σw·x and their mean over non-NULL x, and exact lower weighted quantiles.
 
     ``quantiles`` maps output names to levels p; each is the least observed
     x whose weight at or below it reaches p·Σw (compared in integers, so the
     test is exact).  Rows with a weight below 1 or NULL are ignored; NULL
-    values count in Σw but not in the total, mean or quantiles.
+    values count in Σw but not in the total, mean or quantiles.  With
+    ``rows_name``, the number of input rows of each group is added.
     """
     quantiles = quantiles or {}
     h = weighted_histogram(df, keys, value, weight)
@@ -67,6 +70,8 @@ def weighted_stats(df: DataFrame, keys: list[str], value: str, weight: str,
     agg = [F.sum(w).cast("long").alias(count_name), total.alias(total_name),
            F.try_divide(total, F.sum(wv)).alias(mean_name)]
     agg += [c.alias(n) for n, c in cols.items()]
+    if rows_name:
+        agg.append(F.sum("_rows").alias(rows_name))
     return h.groupBy(*keys).agg(*agg)
 
 
