@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # (or a bare fraction), optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Special floating-point words that a number field may hold.
-SPECIAL_PATTERN = r"^(?i)[+-]?(nan|inf|infinity)$"
+SPECIAL_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)$"
 
 
 def parse_decimal(text: Column, allow_special: bool = True) -> Column:
