@@ -395,6 +395,16 @@ FROM (SELECT sa1, count(DISTINCT pi) AS n_parts, count(DISTINCT (pi, ri)) AS n_r
       FROM xy GROUP BY sa1) b
 JOIN (SELECT sa1, sum(CASE WHEN ri = 1 THEN a ELSE -a END) AS area FROM ra GROUP BY sa1) a USING (sa1)"""
 
+def _points_in_sa1(boundary: bool) -> str:
+    return f"""WITH {LEG_ROWS},
+lr AS (SELECT *, row_number() OVER () AS pid FROM leg_rows),
+pts AS (SELECT pid, startLon AS px, startLat AS py FROM lr),
+{zone_cte('z', 'sa1_zones', 'geom', ['origin_sa1'])},
+{contains_cte('inside', 'z', 'pts', 'origin_sa1', boundary)}
+SELECT lr.agentId, lr.startTime, lr.file_date, lr.leg_pos, i.origin_sa1
+FROM lr JOIN inside i ON i.pid = lr.pid"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "clean_weights": f"WITH {CLEAN_WEIGHTS} SELECT agentId, file_date, weight FROM clean_weights",
 
@@ -641,6 +651,8 @@ FROM ({_leg_zones("sa4", "sa4_zones")}) z GROUP BY ALL""",
        CAST(sum(weight) AS BIGINT) AS weighted_legs
 FROM ({_leg_zones("sa1", "sa1_zones")}) z GROUP BY ALL""",
 
+    "point_in_zone_strict": _points_in_sa1(False),
+    "point_in_zone_boundary": _points_in_sa1(True),
     "zone_layer_agreement": ZONE_AGREEMENT,
     "boundary_table": BOUNDARY_TABLE,
     "distinct_agents_approx": """SELECT t.file_date, h.sa2 AS origin_sa2, count(DISTINCT t.agentId) AS agents
