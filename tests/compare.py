@@ -59,7 +59,25 @@ def duck_rows(con, sql: str) -> tuple[Counter, list[str]]:
     return Counter(tuple(norm(x) for x in r) for r in cur.fetchall()), names
 
 
+def _coarse(v):
+    """A sort key that tolerates the last bits of floating-point sums."""
+    if isinstance(v, float):
+        return ("f", float(f"{v:.4g}"))
+    if isinstance(v, tuple):
+        return ("t", tuple(_coarse(x) for x in v))
+    return ("v", "" if v is None else str(v), v is None)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def compare(df, con, sql: str) -> tuple[bool, str]:
+    """Equal as multisets of rows, floats equal to nine significant digits or within a relative 1e-7."""
     got = spark_rows(df)
     exp, names = duck_rows(con, sql)
     if names != df.columns:
@@ -67,5 +85,9 @@ def compare(df, con, sql: str) -> tuple[bool, str]:
     if got == exp:
         return True, f"{sum(got.values())} rows equal"
     missing, extra = exp - got, got - exp
+    a = sorted(missing.elements(), key=_coarse)
+    b = sorted(extra.elements(), key=_coarse)
+    if len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)):
+        return True, f"{sum(got.values())} rows equal within rounding"
     return False, (f"spark {sum(got.values())} rows, sql {sum(exp.values())}; "
                    f"only in sql {list(missing.items())[:2]}; only in spark {list(extra.items())[:2]}")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions import geometry as G
 
-DEFAULT_CELL_SIZE = 0.02
+DEFAULT_CELL_SIZE = 0.01
 
 
 def prepare_boundaries(zones: DataFrame, wkt_col: str, keep: list[str]) -> DataFrame:
