@@ -196,3 +196,23 @@ def test_expand_by_weight_law(spark):
     out = W.expand_by_weight(df).collect()
     assert len(out) == 4
     assert sorted(r.new_id for r in out) == ["a_1", "a_2", "a_3", "e_1"]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_zones_of_very_different_sizes_use_several_levels(spark, how):
+    zones = spark.createDataFrame([
+        ("big", "POLYGON ((0 0, 64 0, 64 64, 0 64, 0 0), (1 1, 1.5 1, 1.5 1.5, 1 1.5, 1 1))"),
+        ("tiny", "POLYGON ((1 1, 1.5 1, 1.5 1.5, 1 1.5, 1 1))"),
+        ("mid", "POLYGON ((30 30, 38 30, 38 38, 30 38, 30 30))"),
+    ], "zone string, geom string")
+    cover = S.zone_layer(zones, "geom", {"zone": "zone"}, 0.05)
+    assert len(S.cover_levels(cover)) == 3
+    pts = spark.createDataFrame([(0, 1.2, 1.2), (1, 10.0, 10.0), (2, 33.0, 33.0), (3, 70.0, 1.0), (4, 1.0, 1.2),
+                                 (5, None, 2.0)], "i int, x double, y double")
+    out = S.point_in_zone_join(pts, cover, F.col("x"), F.col("y"), how, False, 0.05).collect()
+    got = sorted((r.i, r.zone) for r in out)
+    exp = [(0, "tiny"), (1, "big"), (2, "big"), (2, "mid")]
+    if how == "left":
+        exp = sorted(exp + [(3, None), (4, None), (5, None)], key=lambda t: (t[0], t[1] or ""))
+        got = sorted(got, key=lambda t: (t[0], t[1] or ""))
+    assert got == exp

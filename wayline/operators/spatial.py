@@ -62,46 +62,86 @@ def boundary_summary(zones: DataFrame, wkt_col: str, keep: list[str]) -> DataFra
         area.alias("area"))
 
 
-def grid_cover(prepared: DataFrame, keep: list[str], cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+MAX_LEVEL = 20
+
+
+def cell_width(level: Column, cell_size: float) -> Column:
+    """Width of a grid cell at ``level``: ``cell_size * 2**level`` (the same expression on both sides)."""
+    return F.lit(float(cell_size)) * F.pow(F.lit(2.0), level.cast("double"))
+
+
+DEFAULT_MAX_CELLS = 64
+
+
+def zone_level(cell_size: float, max_cells: int = DEFAULT_MAX_CELLS) -> Column:
+    """Finest grid level at which a zone's bounding box spans at most ``max_cells`` cells per axis."""
+    extent = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
+    return F.least(F.lit(MAX_LEVEL), F.greatest(
+        F.lit(0), F.ceil(F.log2(extent / (float(cell_size) * max_cells))))).cast("int")
+
+
+def zone_levels(prepared: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
+                max_cells: int = DEFAULT_MAX_CELLS) -> list[int]:
+    """The grid levels the zones of a prepared boundary table will use (a few small integers)."""
+    return sorted(r[0] for r in prepared.select(zone_level(cell_size, max_cells).alias("_lv")).distinct().collect())
+
+
+def grid_cover(prepared: DataFrame, keep: list[str], cell_size: float = DEFAULT_CELL_SIZE,
+               max_cells: int = DEFAULT_MAX_CELLS, parallelism: int | None = None) -> DataFrame:
     """One row per zone and grid cell its bounding box covers, except cells wholly outside.
 
-    Columns: ``keep``, ``_gx``, ``_gy`` (cell indices), ``_full`` (cell wholly
-    inside, no test needed) and ``_edges`` (edges to test, NULL when full).
+    Grids are nested: level L has cells ``cell_size * 2**L`` wide.  Each
+    zone uses the finest level at which its bounding box spans at most
+    ``max_cells`` cells per axis, so a large zone costs a bounded number of
+    cover rows instead of growing with its area.  Columns: ``keep``,
+    ``_lv`` (level), ``_gx``, ``_gy`` (cell indices at that level), ``_full``
+    (cell wholly inside, no test needed) and ``_edges`` (edges to test,
+    NULL when full).  ``parallelism`` spreads the zones over that many
+    tasks before cutting them into cells (boundary files are often one
+    file, hence one task).
     """
-    c = float(cell_size)
+    if parallelism:
+        prepared = prepared.repartition(parallelism)
+    z = prepared.withColumn("_lv", zone_level(cell_size, max_cells)).withColumn("_c", cell_width(F.col("_lv"), cell_size))
+    c = F.col("_c")
     eps = c * 1e-6
     lo = lambda e, k: F.least(e[f"{k}1"], e[f"{k}2"])
     hi = lambda e, k: F.greatest(e[f"{k}1"], e[f"{k}2"])
-    rows = prepared.select(
-        *keep, "edges", "min_x", "max_x",
+    rows = z.select(
+        *keep, "_lv", "_c", "edges", "min_x", "max_x",
         F.explode(F.sequence(F.floor(F.col("min_y") / c), F.floor(F.col("max_y") / c))).alias("_gy"))
     band_lo = F.col("_gy") * c - eps
     band_hi = (F.col("_gy") + 1) * c + eps
     rows = rows.select(
-        *keep, "min_x", "max_x", "_gy",
+        *keep, "_lv", "_c", "min_x", "max_x", "_gy",
         F.filter("edges", lambda e: (hi(e, "y") >= band_lo) & (lo(e, "y") <= band_hi)).alias("_band"))
     cells = rows.select(
-        *keep, "_gy", "_band",
+        *keep, "_lv", "_c", "_gy", "_band",
         F.explode(F.sequence(F.floor(F.col("min_x") / c), F.floor(F.col("max_x") / c))).alias("_gx"))
     cell_lo = F.col("_gx") * c - eps
     cell_hi = (F.col("_gx") + 1) * c + eps
-    cells = cells.select(*keep, "_gx", "_gy",
+    cells = cells.select(*keep, "_lv", "_c", "_gx", "_gy",
                          F.filter("_band", lambda e: hi(e, "x") >= cell_lo).alias("_right"))
     touched = F.exists("_right", lambda e: lo(e, "x") <= cell_hi)
     centre_in = G.odd_crossings(F.col("_right"), (F.col("_gx") + 0.5) * c, (F.col("_gy") + 0.5) * c)
     cells = cells.withColumn("_touched", touched)
     return (cells.where(F.col("_touched") | centre_in)
-            .select(*keep, "_gx", "_gy", (~F.col("_touched")).alias("_full"),
+            .select(*keep, "_lv", "_gx", "_gy", (~F.col("_touched")).alias("_full"),
                     F.when(F.col("_touched"), F.col("_right")).alias("_edges")))
 
 
-def _cell_index(v: Column, cell_size: float) -> Column:
-    return F.when(G.valid_coordinate(v), F.floor(v / float(cell_size)))
+COVER_COLUMNS = ("_lv", "_gx", "_gy", "_full", "_edges")
+
+
+def cover_levels(cover: DataFrame) -> list[int]:
+    """The grid levels a cover uses (at most MAX_LEVEL + 1 small integers)."""
+    return sorted(r[0] for r in cover.select("_lv").distinct().collect())
 
 
 def point_in_zone_join(points: DataFrame, cover: DataFrame, x: Column, y: Column,
                        how: str = "inner", include_boundary: bool = False,
-                       cell_size: float = DEFAULT_CELL_SIZE, prefix: str = "_p") -> DataFrame:
+                       cell_size: float = DEFAULT_CELL_SIZE, prefix: str = "_p",
+                       levels: list[int] | None = None) -> DataFrame:
     """Points joined to every zone of ``cover`` that contains them.
 
     ``how`` is ``inner`` (points in no zone vanish) or ``left`` (they keep one
@@ -111,36 +151,98 @@ def point_in_zone_join(points: DataFrame, cover: DataFrame, x: Column, y: Column
     with a NULL, NaN or infinite coordinate matches nothing.  ``cover`` must
     come from :func:`grid_cover` with the same ``cell_size``; its columns
     other than the zone attributes are dropped from the result.
+
+    A point has one cell per grid level, so it is probed once per level the
+    cover uses (``levels``, read from the cover when not given); with one
+    level there is a single probe.  Each point lies in exactly one cell of a
+    level, so no match is found twice.
     """
-    gx, gy = f"{prefix}_gx", f"{prefix}_gy"
+    levels = cover_levels(cover) if levels is None else levels
+    lv, gx, gy = f"{prefix}_lv", f"{prefix}_gx", f"{prefix}_gy"
     px, py = f"{prefix}_x", f"{prefix}_y"
-    pts = points.withColumns({px: x, py: y}).withColumns(
-        {gx: _cell_index(F.col(px), cell_size), gy: _cell_index(F.col(py), cell_size)})
-    zone_cols = [c for c in cover.columns if c not in ("_gx", "_gy", "_full", "_edges")]
-    cv = cover.select(*zone_cols, F.col("_gx").alias(f"{prefix}_cgx"), F.col("_gy").alias(f"{prefix}_cgy"),
-                      F.col("_full").alias(f"{prefix}_full"), F.col("_edges").alias(f"{prefix}_edges"))
-    edges, X, Y = F.col(f"{prefix}_edges"), F.col(px), F.col(py)
+    pts = points.withColumns({px: x, py: y})
+    if len(levels) == 1:
+        pts = pts.withColumn(lv, F.lit(levels[0]))
+    else:
+        pts = pts.withColumn(lv, F.explode(F.array(*[F.lit(v) for v in (levels or [0])])))
+    width = cell_width(F.col(lv), cell_size)
+    pts = pts.withColumns({gx: F.when(G.valid_coordinate(F.col(px)), F.floor(F.col(px) / width)),
+                           gy: F.when(G.valid_coordinate(F.col(py)), F.floor(F.col(py) / width))})
+    zone_cols = [c for c in cover.columns if c not in COVER_COLUMNS]
+    cv = cover.select(*zone_cols, *[F.col(c).alias(f"{prefix}_c{c}") for c in COVER_COLUMNS])
+    edges, X, Y = F.col(f"{prefix}_c_edges"), F.col(px), F.col(py)
     if include_boundary:
         test = G.odd_crossings(edges, X, Y) | G.touches_boundary(edges, X, Y)
     else:
         test = G.odd_crossings(edges, X, Y) & ~G.touches_boundary(edges, X, Y)
-    cond = ((F.col(gx) == F.col(f"{prefix}_cgx")) & (F.col(gy) == F.col(f"{prefix}_cgy"))
-            & (F.col(f"{prefix}_full") | test))
+    cond = ((F.col(lv) == F.col(f"{prefix}_c_lv")) & (F.col(gx) == F.col(f"{prefix}_c_gx"))
+            & (F.col(gy) == F.col(f"{prefix}_c_gy")) & (F.col(f"{prefix}_c_full") | test))
+    if how == "left" and len(levels) > 1:
+        return _left_over_levels(points, cover, x, y, include_boundary, cell_size, prefix, levels)
     out = pts.join(cv, cond, how)
-    return out.drop(gx, gy, px, py, f"{prefix}_cgx", f"{prefix}_cgy", f"{prefix}_full", f"{prefix}_edges")
+    return out.drop(lv, gx, gy, px, py, *[f"{prefix}_c{c}" for c in COVER_COLUMNS])
+
+
+def _left_over_levels(points: DataFrame, cover: DataFrame, x: Column, y: Column, include_boundary: bool,
+                      cell_size: float, prefix: str, levels: list[int]) -> DataFrame:
+    """Left spatial join when the cover uses several grid levels.
+
+    Probing every level with a left join would add a NULL row for each
+    level that found nothing.  Instead the cover is gathered into one row
+    per cell (the zones overlapping one cell, a handful), each level is
+    attached by a left join on a unique cell key, which never multiplies
+    rows, and the exact test filters the gathered zones.  A point then gives
+    one row per zone holding it, or one row of NULLs.
+    """
+    zone_cols = [c for c in cover.columns if c not in COVER_COLUMNS]
+    px, py = f"{prefix}_x", f"{prefix}_y"
+    out = points.withColumns({px: x, py: y})
+    X, Y = F.col(px), F.col(py)
+    cells = cover.groupBy("_lv", "_gx", "_gy").agg(
+        F.collect_list(F.struct(*zone_cols, "_full", "_edges")).alias("_zones"))
+    gathered = []
+    for v in levels:
+        width = cell_width(F.lit(v), cell_size)
+        k = f"{prefix}_{v}"
+        probe = cells.where(F.col("_lv") == v).select(
+            F.col("_gx").alias(f"{k}_cgx"), F.col("_gy").alias(f"{k}_cgy"), F.col("_zones").alias(f"{k}_z"))
+        out = out.withColumns({f"{k}_gx": F.when(G.valid_coordinate(X), F.floor(X / width)),
+                               f"{k}_gy": F.when(G.valid_coordinate(Y), F.floor(Y / width))})
+        out = out.join(probe, (F.col(f"{k}_gx") == F.col(f"{k}_cgx")) & (F.col(f"{k}_gy") == F.col(f"{k}_cgy")),
+                       "left").drop(f"{k}_gx", f"{k}_gy", f"{k}_cgx", f"{k}_cgy")
+        gathered.append(F.coalesce(F.col(f"{k}_z"), F.array()))
+
+    def holds(z):
+        e = z["_edges"]
+        if include_boundary:
+            t = G.odd_crossings(e, X, Y) | G.touches_boundary(e, X, Y)
+        else:
+            t = G.odd_crossings(e, X, Y) & ~G.touches_boundary(e, X, Y)
+        return z["_full"] | t
+
+    matched = F.filter(F.concat(*gathered), holds)
+    out = out.select(*points.columns, F.explode_outer(matched).alias(f"{prefix}_m"))
+    return out.select(*points.columns, *[F.col(f"{prefix}_m")[c].alias(c) for c in zone_cols])
 
 
 def zone_layer(zones: DataFrame, wkt_col: str, attrs: dict[str, str],
-               cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+               cell_size: float = DEFAULT_CELL_SIZE, max_cells: int = DEFAULT_MAX_CELLS) -> DataFrame:
     """A boundary table ready to join: attributes renamed by ``attrs`` (old -> new), then covered."""
     renamed = zones.select(*[F.col(old).alias(new) for old, new in attrs.items()], F.col(wkt_col))
     keep = list(attrs.values())
-    return grid_cover(prepare_boundaries(renamed, wkt_col, keep), keep, cell_size)
+    return grid_cover(prepare_boundaries(renamed, wkt_col, keep), keep, cell_size, max_cells)
+
+
+def layer_levels(zones: DataFrame, wkt_col: str, cell_size: float = DEFAULT_CELL_SIZE,
+                 max_cells: int = DEFAULT_MAX_CELLS) -> list[int]:
+    """Grid levels of a boundary table, from the bounding boxes alone (no cover is built)."""
+    return zone_levels(prepare_boundaries(zones.select(wkt_col), wkt_col, []), cell_size, max_cells)
 
 
 def assign_od_zones(legs: DataFrame, cover: DataFrame, origin_attrs: dict[str, str],
                     dest_attrs: dict[str, str], start: str = "s_geom", end: str = "e_geom",
-                    cell_size: float = DEFAULT_CELL_SIZE, include_boundary: bool = False) -> DataFrame:
+                    cell_size: float = DEFAULT_CELL_SIZE, include_boundary: bool = False,
+                    levels: list[int] | None = None) -> DataFrame:
     """Both ends of each leg matched to the zones holding them, unmatched ends NULL.
 
     Two chained left spatial joins: a leg whose start lies in m zones and end
@@ -148,9 +250,10 @@ def assign_od_zones(legs: DataFrame, cover: DataFrame, origin_attrs: dict[str, s
     is needed, so equal legs simply stay separate rows.  The attribute maps
     rename the cover's columns for each end.
     """
-    o = cover.select(*[F.col(a).alias(b) for a, b in origin_attrs.items()], "_gx", "_gy", "_full", "_edges")
-    d = cover.select(*[F.col(a).alias(b) for a, b in dest_attrs.items()], "_gx", "_gy", "_full", "_edges")
+    levels = cover_levels(cover) if levels is None else levels
+    o = cover.select(*[F.col(a).alias(b) for a, b in origin_attrs.items()], *COVER_COLUMNS)
+    d = cover.select(*[F.col(a).alias(b) for a, b in dest_attrs.items()], *COVER_COLUMNS)
     out = point_in_zone_join(legs, o, F.col(start)["x"], F.col(start)["y"], "left",
-                             include_boundary, cell_size, prefix="_s")
+                             include_boundary, cell_size, prefix="_s", levels=levels)
     return point_in_zone_join(out, d, F.col(end)["x"], F.col(end)["y"], "left",
-                              include_boundary, cell_size, prefix="_e")
+                              include_boundary, cell_size, prefix="_e", levels=levels)

@@ -187,8 +187,9 @@ def leg_zones(points: DataFrame, zones: DataFrame, levels: list[str],
               cell_size: float = S.DEFAULT_CELL_SIZE) -> DataFrame:
     """Each leg with the zones holding its start and end (strict interior), unmatched ends NULL."""
     cover = leg_zone_cover(zones, levels, cell_size)
+    grid = S.layer_levels(zones, "geom", cell_size)
     out = S.assign_od_zones(points, cover, {lv: f"origin_{lv}" for lv in levels},
-                            {lv: f"destination_{lv}" for lv in levels}, cell_size=cell_size)
+                            {lv: f"destination_{lv}" for lv in levels}, cell_size=cell_size, levels=grid)
     return out.select("month", *LEG_POINT_COLUMNS[:-2],
                       *[f"origin_{lv}" for lv in levels], *[f"destination_{lv}" for lv in levels])
 
@@ -223,8 +224,10 @@ def cell_zones(cells: DataFrame, sa1_boundaries: DataFrame, suburb_boundaries: D
     sa1 = S.zone_layer(sa1_boundaries, "geometry", SA1_LAYER, cell_size)
     sub = S.zone_layer(suburb_boundaries, "geometry", SUBURB_LAYER, cell_size)
     x, y = F.col("gda_94_longitude"), F.col("gda_94_latitude")
-    j = S.point_in_zone_join(c, sa1, x, y, "inner", cell_size=cell_size, prefix="_a")
-    j = S.point_in_zone_join(j, sub, x, y, "inner", cell_size=cell_size, prefix="_b")
+    j = S.point_in_zone_join(c, sa1, x, y, "inner", cell_size=cell_size, prefix="_a",
+                             levels=S.layer_levels(sa1_boundaries, "geometry", cell_size))
+    j = S.point_in_zone_join(j, sub, x, y, "inner", cell_size=cell_size, prefix="_b",
+                             levels=S.layer_levels(suburb_boundaries, "geometry", cell_size))
     return j.select(*CELL_ZONE_COLUMNS)
 
 

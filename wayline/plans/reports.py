@@ -258,7 +258,7 @@ def leg_start_points_in_zones(trips: DataFrame, sa1_zones: DataFrame, include_bo
     cover = S.zone_layer(sa1_zones, "geom", {"origin_sa1": "origin_sa1"}, cell_size)
     pts = leg_rows(trips).select(*TRIP_ID, "leg_pos", "startLon", "startLat")
     out = S.point_in_zone_join(pts, cover, F.col("startLon"), F.col("startLat"), "inner",
-                               include_boundary, cell_size)
+                               include_boundary, cell_size, levels=S.layer_levels(sa1_zones, "geom", cell_size))
     return out.select(*TRIP_ID, "leg_pos", "origin_sa1")
 
 
@@ -268,7 +268,7 @@ def cells_in_suburbs(cells: DataFrame, suburbs: DataFrame, cell_size: float = S.
     c = C.with_coordinates(cells).select("file_date", "site_id", "lac", "cell_id",
                                          "gda_94_longitude", "gda_94_latitude")
     out = S.point_in_zone_join(c, cover, F.col("gda_94_longitude"), F.col("gda_94_latitude"), "left",
-                               cell_size=cell_size)
+                               cell_size=cell_size, levels=S.layer_levels(suburbs, "geometry", cell_size))
     return out.select("file_date", "site_id", "lac", "cell_id", "suburb_code", "suburb_name")
 
 
@@ -285,8 +285,10 @@ def zone_layer_agreement(points: DataFrame, sa1_zones: DataFrame, sa4_zones: Dat
     sa4 = S.zone_layer(sa4_zones, "geom", {"origin_sa4": "via_sa4"}, cell_size)
     p = points.select("s_geom")
     x, y = F.col("s_geom")["x"], F.col("s_geom")["y"]
-    p = S.point_in_zone_join(p, sa1, x, y, "left", cell_size=cell_size, prefix="_a")
-    p = S.point_in_zone_join(p, sa4, x, y, "left", cell_size=cell_size, prefix="_b")
+    p = S.point_in_zone_join(p, sa1, x, y, "left", cell_size=cell_size, prefix="_a",
+                             levels=S.layer_levels(sa1_zones, "geom", cell_size))
+    p = S.point_in_zone_join(p, sa4, x, y, "left", cell_size=cell_size, prefix="_b",
+                             levels=S.layer_levels(sa4_zones, "geom", cell_size))
     a, b = F.col("via_sa1"), F.col("via_sa4")
     outcome = (F.when(a.isNotNull() & b.isNotNull() & (a == b), "agree")
                .when(a.isNotNull() & b.isNotNull(), "differ")

@@ -49,7 +49,11 @@ def period_path(root: str, period: str) -> str:
 
 
 def file_date_from_path(root: str) -> Column:
-    """First eight consecutive digits of the file path below ``root``; NULL if none."""
+    """First eight consecutive digits of the directories between ``root`` and the file; NULL if none.
+
+    The file name itself is not searched: generated part-file names can
+    hold long digit runs.
+    """
     root_tail = root.rstrip("/")
     if "://" in root_tail:
         root_tail = root_tail.split("://", 1)[1]
@@ -57,7 +61,8 @@ def file_date_from_path(root: str) -> Column:
     path = F.col("_metadata.file_path")
     # _metadata.file_path is a URI; locate the root's path inside it and keep what follows.
     below = F.substring(path, F.instr(path, root_tail) + len(root_tail), 1 << 20)
-    found = F.regexp_extract(below, r"([0-9]{8})", 1)
+    folders = F.regexp_replace(below, r"/[^/]*$", "")
+    found = F.regexp_extract(folders, r"([0-9]{8})", 1)
     return F.when(F.instr(path, root_tail) > 0, F.nullif(found, F.lit("")))
 
 
