@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from wayline.plans import jobs as J
 
@@ -65,8 +65,21 @@ def _replace_days(df: DataFrame, out_root: str, day_col: str) -> None:
 
 
 def _stage_batch(batch: DataFrame, stage_root: str, batch_id: int) -> None:
-    (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(stage_root))
+    """Stores a micro-batch under ``file_date=<D>/batch_id=<N>``; a replay rewrites the same folders."""
+    (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+          .option("partitionOverwriteMode", "dynamic").partitionBy("file_date", "batch_id").parquet(stage_root))
+
+
+def _staged_days(spark: SparkSession, batch: DataFrame, stage_root: str, batch_id: int) -> DataFrame:
+    """All staged rows, up to this batch, of the days this batch touched.
+
+    The days are a partition column of the staging table, so the semi join
+    lets Spark prune the scan to those days' folders.
+    """
+    schema = StructType(batch.schema.fields + [StructField("batch_id", LongType())])
+    staged = spark.read.schema(schema).parquet(stage_root).where(F.col("batch_id") <= batch_id)
+    touched = batch.select("file_date").distinct()
+    return staged.join(touched, "file_date", "left_semi").select(*batch.columns)
 
 
 def multimodal_legs_stream(spark: SparkSession, trips_root: str, trip_schema: StructType,
@@ -85,9 +98,7 @@ def multimodal_legs_stream(spark: SparkSession, trips_root: str, trip_schema: St
 
     def step(batch: DataFrame, batch_id: int) -> None:
         _stage_batch(batch, stage_root, batch_id)
-        staged = spark.read.parquet(stage_root).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = batch.select("file_date").distinct()
-        day_trips = staged.join(touched, "file_date", "left_semi")
+        day_trips = _staged_days(spark, batch, stage_root, batch_id)
         _replace_days(J.multimodal_legs(day_trips), out_root, "file_date")
 
     writer = wt.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
@@ -108,9 +119,7 @@ def home_stay_stats_stream(spark: SparkSession, stays_root: str, stay_schema: St
 
     def step(batch: DataFrame, batch_id: int) -> None:
         _stage_batch(batch, stage_root, batch_id)
-        staged = spark.read.parquet(stage_root).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = batch.select("file_date").distinct()
-        day_stays = staged.join(touched, "file_date", "left_semi")
+        day_stays = _staged_days(spark, batch, stage_root, batch_id)
         stats = J.home_stay_stats(day_stays, hierarchy, state=state)
         _replace_days(stats, out_root, "date")
 
