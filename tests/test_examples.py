@@ -216,3 +216,27 @@ def test_zones_of_very_different_sizes_use_several_levels(spark, how):
         exp = sorted(exp + [(3, None), (4, None), (5, None)], key=lambda t: (t[0], t[1] or ""))
         got = sorted(got, key=lambda t: (t[0], t[1] or ""))
     assert got == exp
+
+
+def test_split_by_mode_count_partitions(spark):
+    df = spark.createDataFrame([(None,), ([],), (["a"],), (["a", "a"],), (["a", "b", "c"],)], "listOfModes array<string>")
+    single, multi = TR.split_by_mode_count(df)
+    assert single.count() + multi.count() == df.count() == 5
+    assert single.join(multi, single.listOfModes.eqNullSafe(multi.listOfModes)).count() == 0
+
+
+def test_leg_totals_with_and_without_merging(spark):
+    route = ROUTES[0][0]
+    df = spark.createDataFrame([("a", route, 2), ("a", route, 5), ("b", route, 1)], "k string, routeTaken string, weight int")
+    unmerged = L.leg_totals(df).collect()
+    assert len(unmerged) == 3 and all(r.leg_distance == 300.5 for r in unmerged)
+    merged = {r.k: r for r in L.leg_totals(df, ["k", "routeTaken"]).collect()}
+    assert merged["a"].leg_distance == 601.0 and merged["a"].weight == 5
+    assert merged["a"].leg_links == ["L1", "L2", "L1", "L2"] and merged["b"].leg_links == ["L1", "L2"]
+
+
+def test_weighted_quantile_lower_median(spark):
+    df = spark.createDataFrame([("g", 1, 10.0), ("g", 1, 10.0), ("g", 1, 30.0), ("g", 1, 40.0)], "k string, w int, x double")
+    assert W.weighted_quantile(df, ["k"], "x", "w", 0.5).first()["quantile"] == 10.0
+    s = W.weighted_summary(df, ["k"], "x", "w").first()
+    assert (s["count"], s["total"], s["mean"]) == (4, 90.0, 22.5)

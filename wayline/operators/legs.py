@@ -90,3 +90,20 @@ def merge_equal_legs(legs: DataFrame, merge_on: list[str]) -> DataFrame:
 def loc_text(lon: str, lat: str):
     """``"lon,lat"`` with each number in Spark's shortest round-trip form; NULL if either is NULL."""
     return F.concat(F.col(lon).cast("string"), F.lit(","), F.col(lat).cast("string"))
+
+
+def leg_totals(legs: DataFrame, merge_on: list[str] | None = None) -> DataFrame:
+    """Leg distance and links from the route; with ``merge_on``, equal legs first become one row.
+
+    Without ``merge_on`` every leg keeps its own row and nothing is
+    shuffled.  With it, the merged row's distance and links cover every
+    copy and its weight is the largest.
+    """
+    if merge_on is None:
+        return with_leg_totals(legs)
+    return with_leg_totals(merge_equal_legs(legs, merge_on), "_copies").drop("_copies")
+
+
+def with_leg_times(legs: DataFrame) -> DataFrame:
+    """Leg start and end text, their lenient readings and the strict duration."""
+    return with_route_times(legs)

@@ -225,6 +225,11 @@ def _left_over_levels(points: DataFrame, cover: DataFrame, x: Column, y: Column,
     return out.select(*points.columns, *[F.col(f"{prefix}_m")[c].alias(c) for c in zone_cols])
 
 
+def with_point(df: DataFrame, lon: str, lat: str, name: str) -> DataFrame:
+    """Adds a ``struct<x,y>`` point column; NULL when either coordinate is NULL or NaN."""
+    return df.withColumn(name, G.point(F.col(lon), F.col(lat)))
+
+
 def zone_layer(zones: DataFrame, wkt_col: str, attrs: dict[str, str],
                cell_size: float = DEFAULT_CELL_SIZE, max_cells: int = DEFAULT_MAX_CELLS) -> DataFrame:
     """A boundary table ready to join: attributes renamed by ``attrs`` (old -> new), then covered."""
@@ -257,3 +262,16 @@ def assign_od_zones(legs: DataFrame, cover: DataFrame, origin_attrs: dict[str, s
                              include_boundary, cell_size, prefix="_s", levels=levels)
     return point_in_zone_join(out, d, F.col(end)["x"], F.col(end)["y"], "left",
                               include_boundary, cell_size, prefix="_e", levels=levels)
+
+
+def assign_layers(points: DataFrame, x: Column, y: Column,
+                  layers: list[tuple[DataFrame, list[int]]], cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+    """Inner spatial joins over independent layers in turn: a point outside any layer is dropped.
+
+    ``layers`` holds (cover, levels) pairs; one output row per point and
+    combination of matching zones.
+    """
+    out = points
+    for i, (cover, levels) in enumerate(layers):
+        out = point_in_zone_join(out, cover, x, y, "inner", cell_size=cell_size, prefix=f"_l{i}", levels=levels)
+    return out

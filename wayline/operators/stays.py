@@ -15,6 +15,11 @@ def starts_with_state(col: str, state: str):
     return F.substring(F.col(col), 1, 1) == state
 
 
+def in_state(df: DataFrame, code: str, state: str) -> DataFrame:
+    """Rows whose area code ``code`` starts with the state digit."""
+    return df.where(starts_with_state(code, state))
+
+
 def near_home_stays(stays: DataFrame, state: str = "1", month: str | None = None) -> DataFrame:
     """Stays flagged within 1 km of home whose home or work SA2 lies in ``state``.
 
@@ -54,7 +59,7 @@ def agent_daily_stay(near: DataFrame) -> DataFrame:
 def home_agent_days(stays: DataFrame, state: str = "1", month: str | None = None) -> DataFrame:
     """Agent-days of ``state`` that count in the stay statistics: weight at least 1, home in the state."""
     days = agent_daily_stay(near_home_stays(stays, state, month))
-    return days.where((F.col("w") >= 1) & starts_with_state("home_sa2", state))
+    return in_state(days.where(F.col("w") >= 1), "home_sa2", state)
 
 
 def sa2_names(hierarchy: DataFrame) -> DataFrame:

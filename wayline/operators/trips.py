@@ -79,6 +79,11 @@ def multi_mode(df: DataFrame) -> DataFrame:
     return df.where(mode_count() >= 2)
 
 
+def split_by_mode_count(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(single-mode, multi-mode): every row falls in exactly one, NULL lists counting as empty."""
+    return single_mode(df), multi_mode(df)
+
+
 def with_local_start(df: DataFrame, ts_col: str = "startTime", state_col: str = "origin_state",
                      out_col: str = "startTimeConverted") -> DataFrame:
     """Adds the wall-clock start time in the zone of the origin state."""

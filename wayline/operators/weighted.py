@@ -93,3 +93,14 @@ def sketch_median_of_replicas(df: DataFrame, keys: list[str], value: str, weight
     """
     rep = expand_by_weight(df.where(F.col(value).isNotNull()), weight, id_col)
     return rep.groupBy(*keys).agg(F.percentile_approx(value, 0.5, accuracy).alias("_median"))
+
+
+def weighted_summary(df: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:
+    """Per group: ``count`` (Σw), ``total`` (Σw·x over non-NULL x) and ``mean``."""
+    return weighted_stats(df, keys, value, weight, None, "count", "total", "mean")
+
+
+def weighted_quantile(df: DataFrame, keys: list[str], value: str, weight: str, p: float = 0.5,
+                      name: str = "quantile") -> DataFrame:
+    """Per group: the exact lower weighted ``p`` quantile of ``value``."""
+    return weighted_quantiles(df, keys, value, weight, {name: p})

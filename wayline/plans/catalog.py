@@ -332,3 +332,26 @@ def intrazonal_share(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_agents_approx(spark: SparkSession, root: str) -> DataFrame:
     return RP.distinct_agents_approx(_t(spark, root, "trips"), _t(spark, root, "geo_hierarchy"))
+
+
+# ---------------------------------------------------------------- further reports
+
+def leg_speed_by_mode(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted mean and median leg speed per day and mode."""
+    return RP.leg_speed_by_mode(_monthly_legs(spark, root))
+
+
+def trip_length_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted trips per day, origin SA4 and distance band."""
+    return RP.trip_length_bands(_monthly_trips(spark, root))
+
+
+def stay_stats_by_sa4(spark: SparkSession, root: str) -> DataFrame:
+    """Daily near-home stay statistics per SA4 of state 1."""
+    return RP.stay_stats_by_area(_t(spark, root, "stays"), _t(spark, root, "geo_hierarchy"), "sa4", "sa4_name",
+                                 state=STATE)
+
+
+def cell_status_by_sa2(spark: SparkSession, root: str) -> DataFrame:
+    """Zoned cells per snapshot, SA2 and status."""
+    return RP.cell_status_by_sa2(_cell_zones(spark, root))

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayline.functions.geometry import point
 from wayline.operators import cells as C
 from wayline.operators import legs as L
 from wayline.operators import spatial as S
@@ -164,11 +163,10 @@ LEG_POINT_COLUMNS = [
 
 def leg_points(mlegs: DataFrame) -> DataFrame:
     """Monthly legs with start and end points in place of the four coordinates."""
-    return mlegs.select(
+    pts = S.with_point(S.with_point(mlegs, "start_lon", "start_lat", "s_geom"), "end_lon", "end_lat", "e_geom")
+    return pts.select(
         "month", "agentId", "leg_mode", "leg_start_date", "leg_start_time", "leg_end_time",
-        "leg_duration", "leg_distance", F.col("listOfLinks").alias("listOflinks"), "weight",
-        point(F.col("start_lon"), F.col("start_lat")).alias("s_geom"),
-        point(F.col("end_lon"), F.col("end_lat")).alias("e_geom"))
+        "leg_duration", "leg_distance", F.col("listOfLinks").alias("listOflinks"), "weight", "s_geom", "e_geom")
 
 
 # ---------------------------------------------------------------- zones
@@ -220,14 +218,10 @@ def cell_zones(cells: DataFrame, sa1_boundaries: DataFrame, suburb_boundaries: D
     Two chained inner spatial joins over independent layers, one row per
     cell row, SA1 match and suburb match.
     """
-    c = C.with_coordinates(_in_period(cells, day)).withColumn("cgi", C.cgi())
-    sa1 = S.zone_layer(sa1_boundaries, "geometry", SA1_LAYER, cell_size)
-    sub = S.zone_layer(suburb_boundaries, "geometry", SUBURB_LAYER, cell_size)
-    x, y = F.col("gda_94_longitude"), F.col("gda_94_latitude")
-    j = S.point_in_zone_join(c, sa1, x, y, "inner", cell_size=cell_size, prefix="_a",
-                             levels=S.layer_levels(sa1_boundaries, "geometry", cell_size))
-    j = S.point_in_zone_join(j, sub, x, y, "inner", cell_size=cell_size, prefix="_b",
-                             levels=S.layer_levels(suburb_boundaries, "geometry", cell_size))
+    c = C.with_cgi(C.with_coordinates(_in_period(cells, day)))
+    layers = [(S.zone_layer(b, "geometry", attrs, cell_size), S.layer_levels(b, "geometry", cell_size))
+              for b, attrs in ((sa1_boundaries, SA1_LAYER), (suburb_boundaries, SUBURB_LAYER))]
+    j = S.assign_layers(c, F.col("gda_94_longitude"), F.col("gda_94_latitude"), layers, cell_size)
     return j.select(*CELL_ZONE_COLUMNS)
 
 

@@ -670,4 +670,31 @@ SELECT coalesce(x.cgi, y.cgi) AS cgi,
        x.st AS status_before, y.st AS status_after
 FROM x FULL OUTER JOIN y ON x.cgi = y.cgi
 WHERE x.st IS DISTINCT FROM y.st""",
+
+    "leg_speed_by_mode": MULTIMODAL_BODY + """,
+m AS (SELECT *, leg_distance / leg_duration * 3.6 AS speed FROM monthly
+      WHERE leg_duration > 0 AND leg_distance IS NOT NULL AND NOT isnan(leg_distance)
+        AND NOT isinf(leg_distance) AND weight >= 1),
+""" + _replicas('m', 'leg_start_date, leg_mode', 'speed', 'weight') + """,
+med AS (SELECT leg_start_date, leg_mode, min(v) FILTER (WHERE rn * 2 >= n) AS median_speed_kmh
+        FROM rep GROUP BY leg_start_date, leg_mode),
+s AS (SELECT leg_start_date, leg_mode, count(*) AS legs, CAST(sum(weight) AS BIGINT) AS persons,
+             sum(weight * speed) / sum(weight) AS mean_speed_kmh FROM m GROUP BY leg_start_date, leg_mode)
+SELECT s.leg_start_date, s.leg_mode, s.legs, s.persons, s.mean_speed_kmh, med.median_speed_kmh
+FROM s LEFT JOIN med ON med.leg_start_date IS NOT DISTINCT FROM s.leg_start_date
+                    AND med.leg_mode IS NOT DISTINCT FROM s.leg_mode""",
+
+    "trip_length_bands": f"""WITH {MONTHLY_TRIPS}
+SELECT date, origin_sa4,
+       CASE WHEN distance IS NULL OR isnan(distance) OR distance < 0 THEN 'unknown'
+            WHEN distance < 1000 THEN '0-1km' WHEN distance < 5000 THEN '1-5km'
+            WHEN distance < 20000 THEN '5-20km' ELSE '20km+' END AS band,
+       count(*) AS trips, CAST(sum(weight) AS BIGINT) AS persons
+FROM mtrips WHERE weight >= 1 GROUP BY ALL""",
+
+    "stay_stats_by_sa4": _stay_by_area("sa4", "sa4_name"),
+
+    "cell_status_by_sa2": f"""WITH {CELL_ZONES}
+SELECT file_date, sa2, lower(trim(cell_status)) AS status, count(DISTINCT cgi) AS cells, count(*) AS rows
+FROM cz GROUP BY ALL""",
 }

@@ -347,3 +347,47 @@ def stay_stats_by_area(stays: DataFrame, hierarchy: DataFrame, code: str, name:
                            "mean_stay_duration")
     return out.select(F.col("file_date").alias("date"), code, name, "unique_agents",
                       "total_duration_mins", "mean_stay_duration", "median_stay_duration")
+
+
+# ---------------------------------------------------------------- further reports
+
+def leg_speed_by_mode(mlegs: DataFrame) -> DataFrame:
+    """Per leg date and mode: weighted mean and median speed (km/h) of legs with a positive duration.
+
+    Speed is the leg distance (metres) over its strict duration (seconds),
+    times 3.6; legs without a finite distance are left out.
+    """
+    dist = F.col("leg_distance")
+    ok = (F.col("leg_duration") > 0) & dist.isNotNull() & ~F.isnan(dist) & (F.abs(dist) < F.lit(float("inf"))) \
+        & (F.col("weight") >= 1)
+    legs = mlegs.where(ok).withColumn("speed_kmh", dist / F.col("leg_duration") * 3.6)
+    out = W.weighted_stats(legs, ["leg_start_date", "leg_mode"], "speed_kmh", "weight",
+                           {"median_speed_kmh": 0.5}, "persons", "_total", "mean_speed_kmh", rows_name="legs")
+    return out.select("leg_start_date", "leg_mode", "legs", "persons", "mean_speed_kmh", "median_speed_kmh")
+
+
+# Distance bands of a trip, in metres: label and upper bound (exclusive).
+DISTANCE_BANDS = [("0-1km", 1000.0), ("1-5km", 5000.0), ("5-20km", 20000.0)]
+LAST_BAND = "20km+"
+
+
+def distance_band(col: str = "distance"):
+    d = F.col(col)
+    band = F.when(d.isNull() | F.isnan(d) | (d < 0), F.lit("unknown"))
+    for label, upper in DISTANCE_BANDS:
+        band = band.when(d < upper, F.lit(label))
+    return band.otherwise(F.lit(LAST_BAND))
+
+
+def trip_length_bands(mtrips: DataFrame) -> DataFrame:
+    """Per local date and origin SA4: trips and persons by trip distance band."""
+    t = mtrips.where(F.col("weight") >= 1)
+    return t.groupBy("date", "origin_sa4", distance_band().alias("band")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(F.col("weight").cast("long")).alias("persons"))
+
+
+def cell_status_by_sa2(zoned: DataFrame) -> DataFrame:
+    """Per snapshot, SA2 and normalised status (trimmed, lower case): distinct cells and rows."""
+    status = F.lower(F.trim(F.col("cell_status")))
+    return zoned.groupBy("file_date", "sa2", status.alias("status")).agg(
+        F.count_distinct("cgi").alias("cells"), F.count(F.lit(1)).alias("rows"))

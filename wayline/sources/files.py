@@ -66,6 +66,11 @@ def file_date_from_path(root: str) -> Column:
     return F.when(F.instr(path, root_tail) > 0, F.nullif(found, F.lit("")))
 
 
+def with_file_date(df: DataFrame, root: str) -> DataFrame:
+    """Adds ``file_date`` from the path of each row's file below ``root`` (at the scan)."""
+    return df.withColumn("file_date", file_date_from_path(root))
+
+
 def _glob(root: str, period: str | None) -> str:
     if period is None:
         return period_path(root, "*")
