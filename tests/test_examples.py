@@ -10,6 +10,7 @@ from wayline.functions import routes as R
 from wayline.functions.timezones import local_time
 from wayline.operators import legs as L
 from wayline.operators import spatial as S
+from wayline.operators import stays as ST
 from wayline.operators import trips as TR
 from wayline.operators import weighted as W
 from wayline.plans import jobs as J
@@ -240,3 +241,39 @@ def test_weighted_quantile_lower_median(spark):
     assert W.weighted_quantile(df, ["k"], "x", "w", 0.5).first()["quantile"] == 10.0
     s = W.weighted_summary(df, ["k"], "x", "w").first()
     assert (s["count"], s["total"], s["mean"]) == (4, 90.0, 22.5)
+
+
+def _stays(spark, rows):
+    return spark.createDataFrame(rows, "agent_id string, home_sa2 string, work_sa2 string, stay_dur_mins double, "
+                                       "w double, distance_from_home_1000 boolean, file_date string")
+
+
+HIER = ("geo_hierarchy_base_id string, state string, gcc string, sa4 string, sa3 string, sa2 string, "
+        "sa2_name string, sa3_name string, sa4_name string, gcc_name string")
+
+
+def test_work_in_state_home_outside_is_absent(spark):
+    stays = _stays(spark, [("a", "201011001", "101011001", 30.0, 2.0, True, "20200301"),
+                           ("b", "101011001", None, 10.0, 3.7, True, "20200301"),
+                           ("c", "101011001", None, 99.0, 0.6, True, "20200301"),
+                           ("d", "101011001", None, 50.0, 1.0, None, "20200301")])
+    h = spark.createDataFrame([("10101100101", "1", "1G", "101", "10101", "101011001", "Home ", "s3", "s4", "g"),
+                               ("10101100102", "1", "1G", "101", "10101", "101011001", "Home", "s3", "s4", "g")], HIER)
+    assert ST.near_home_stays(stays, "1").count() == 3
+    out = J.home_stay_stats(stays, h).collect()
+    # the agent with home outside the state is absent; a weight of 0.6 truncates to 0 and drops;
+    # an SA2 spelt two ways gives two rows
+    assert sorted((r.home_sa2, r.sa2_name, r.unique_agents, r.median_stay_duration) for r in out) == [
+        ("101011001", "Home", 3, 10.0), ("101011001", "Home ", 3, 10.0)]
+
+
+def test_dedupe_before_or_after_projection(spark):
+    base = ("a", datetime.datetime(2020, 3, 1, 1), "walk", *["1"] * 8, ["walk"], ["L1"], 5.0, [], 2, "20200301")
+    wt = _wtrip(spark, [base]).withColumns({"endGeoUnitId": F.lit("e"), "startGeoUnitId": F.lit("s"),
+                                          "startTime": F.lit(None).cast("timestamp"),
+                                          "endTime": F.lit(None).cast("timestamp")})
+    # two rows that differ only in endTime: monthly_trips keeps both, single_mode_trips one
+    wt2 = wt.limit(1).withColumn("endTime", F.lit(datetime.datetime(2020, 3, 1, 2)).cast("timestamp"))
+    both = wt.limit(1).unionByName(wt2)
+    assert J.monthly_trips(both).count() == 2
+    assert J.single_mode_trips(both).count() == 1
