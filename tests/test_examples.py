@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wayline.functions import routes as R
 from wayline.functions.timezones import local_time
 from wayline.operators import legs as L
 from wayline.operators import spatial as S

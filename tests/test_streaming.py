@@ -65,3 +65,29 @@ def test_weighted_trips_stream_counts_each_file_once(spark, scratch):
         SJ.weighted_trips_stream(spark, src, df.schema, weights, hierarchy, out, ckpt).awaitTermination()
     got = SJ.read_stream_output(spark, out, J.weighted_trips(df, weights, hierarchy).schema)
     assert sorted((r.file_date, r.weight) for r in got.collect()) == [("20200301", 2), ("20200302", 3)]
+
+
+def test_stay_statistics_stream_updates_a_date_when_late_rows_arrive(spark, scratch):
+    hierarchy = spark.createDataFrame(
+        [("10101100101", "1", "1G", "101", "10101", "101011001", "Home", "s3", "s4", "g")],
+        "geo_hierarchy_base_id string, state string, gcc string, sa4 string, sa3 string, sa2 string, "
+        "sa2_name string, sa3_name string, sa4_name string, gcc_name string")
+    schema = ("agent_id string, home_sa2 string, work_sa2 string, stay_dur_mins double, w double, "
+              "distance_from_home_1000 boolean, file_date string")
+    first = [("a", "101011001", None, 10.0, 2.0, True, "20200301"), ("b", "101011001", None, 30.0, 1.0, True, "20200301"),
+             ("c", "101011001", None, 20.0, 1.0, True, "20200302")]
+    late = [("d", "101011001", None, 40.0, 5.0, True, "20200301")]
+    src, out, ckpt, stage = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt", f"{scratch}/stage"
+    df = spark.createDataFrame(first, schema)
+    df.write.partitionBy("file_date").parquet(src)
+    run = lambda: SJ.home_stay_stats_stream(spark, src, df.schema, hierarchy, out, ckpt, stage,
+                                           files_per_batch=1).awaitTermination()
+    run()
+    spark.createDataFrame(late, schema).write.mode("append").partitionBy("file_date").parquet(src)
+    run()
+    run()
+    got = SJ.read_stream_output(spark, out, J.home_stay_stats(df, hierarchy).schema)
+    exp = J.home_stay_stats(spark.createDataFrame(first + late, schema), hierarchy)
+    assert spark_rows(got) == spark_rows(exp)
+    day1 = got.where(F.col("date") == "20200301").first()
+    assert (day1.unique_agents, day1.median_stay_duration) == (8, 40.0)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
 from wayline.functions.numbers import parse_decimal, truncate_to_int
 from wayline.functions.timezones import local_time

@@ -8,6 +8,7 @@ path of the file it was read from, below the dataset root.
 
 from __future__ import annotations
 
+import datetime
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +23,6 @@ MONTH_PATTERN = re.compile(r"^[0-9]{6}$")
 
 def validate_day(day: str) -> str:
     """A day is text YYYYMMDD naming a calendar date."""
-    import datetime
-
     if not isinstance(day, str) or not DAY_PATTERN.match(day):
         raise ValueError(f"day must be text YYYYMMDD, got {day!r}")
     datetime.datetime.strptime(day, "%Y%m%d")
