@@ -169,18 +169,20 @@ def point_in_zone_join(points: DataFrame, cover: DataFrame, x: Column, y: Column
     pts = pts.withColumns({gx: F.when(G.valid_coordinate(F.col(px)), F.floor(F.col(px) / width)),
                            gy: F.when(G.valid_coordinate(F.col(py)), F.floor(F.col(py) / width))})
     zone_cols = [c for c in cover.columns if c not in COVER_COLUMNS]
-    cv = cover.select(*zone_cols, *[F.col(c).alias(f"{prefix}_c{c}") for c in COVER_COLUMNS])
-    edges, X, Y = F.col(f"{prefix}_c_edges"), F.col(px), F.col(py)
+    # The cover side carries fixed helper names, so two joins with one cover
+    # (both ends of a leg) plan the same broadcast, which Spark then reuses.
+    cv = cover.select(*zone_cols, *[F.col(c).alias(f"_z{c}") for c in COVER_COLUMNS])
+    edges, X, Y = F.col("_z_edges"), F.col(px), F.col(py)
     if include_boundary:
         test = G.odd_crossings(edges, X, Y) | G.touches_boundary(edges, X, Y)
     else:
         test = G.odd_crossings(edges, X, Y) & ~G.touches_boundary(edges, X, Y)
-    cond = ((F.col(lv) == F.col(f"{prefix}_c_lv")) & (F.col(gx) == F.col(f"{prefix}_c_gx"))
-            & (F.col(gy) == F.col(f"{prefix}_c_gy")) & (F.col(f"{prefix}_c_full") | test))
+    cond = ((F.col(lv) == F.col("_z_lv")) & (F.col(gx) == F.col("_z_gx"))
+            & (F.col(gy) == F.col("_z_gy")) & (F.col("_z_full") | test))
     if how == "left" and len(levels) > 1:
         return _left_over_levels(points, cover, x, y, include_boundary, cell_size, prefix, levels)
     out = pts.join(cv, cond, how)
-    return out.drop(lv, gx, gy, px, py, *[f"{prefix}_c{c}" for c in COVER_COLUMNS])
+    return out.drop(lv, gx, gy, px, py, *[f"_z{c}" for c in COVER_COLUMNS])
 
 
 def _left_over_levels(points: DataFrame, cover: DataFrame, x: Column, y: Column, include_boundary: bool,
@@ -256,12 +258,12 @@ def assign_od_zones(legs: DataFrame, cover: DataFrame, origin_attrs: dict[str, s
     rename the cover's columns for each end.
     """
     levels = cover_levels(cover) if levels is None else levels
-    o = cover.select(*[F.col(a).alias(b) for a, b in origin_attrs.items()], *COVER_COLUMNS)
-    d = cover.select(*[F.col(a).alias(b) for a, b in dest_attrs.items()], *COVER_COLUMNS)
-    out = point_in_zone_join(legs, o, F.col(start)["x"], F.col(start)["y"], "left",
+    out = point_in_zone_join(legs, cover, F.col(start)["x"], F.col(start)["y"], "left",
                              include_boundary, cell_size, prefix="_s", levels=levels)
-    return point_in_zone_join(out, d, F.col(end)["x"], F.col(end)["y"], "left",
-                              include_boundary, cell_size, prefix="_e", levels=levels)
+    out = out.withColumnsRenamed(origin_attrs)
+    out = point_in_zone_join(out, cover, F.col(end)["x"], F.col(end)["y"], "left",
+                             include_boundary, cell_size, prefix="_e", levels=levels)
+    return out.withColumnsRenamed(dest_attrs)
 
 
 def assign_layers(points: DataFrame, x: Column, y: Column,

@@ -176,8 +176,12 @@ SA1_LEVELS = ["sa1", "gcc", "state"]
 
 def leg_zone_cover(zones: DataFrame, levels: list[str], cell_size: float = S.DEFAULT_CELL_SIZE,
                    wkt_col: str = "geom") -> DataFrame:
-    """Grid cover of a leg boundary table whose attributes are named ``origin_<level>``."""
-    return S.zone_layer(zones, wkt_col, {f"origin_{lv}": lv for lv in levels}, cell_size)
+    """Grid cover of a leg boundary table whose attributes are named ``origin_<level>``.
+
+    The cover's attributes are named ``_zone_<level>`` until a join renames
+    them for the end they describe.
+    """
+    return S.zone_layer(zones, wkt_col, {f"origin_{lv}": f"_zone_{lv}" for lv in levels}, cell_size)
 
 
 def leg_zones(points: DataFrame, zones: DataFrame, levels: list[str],
@@ -185,8 +189,8 @@ def leg_zones(points: DataFrame, zones: DataFrame, levels: list[str],
     """Each leg with the zones holding its start and end (strict interior), unmatched ends NULL."""
     cover = leg_zone_cover(zones, levels, cell_size)
     grid = S.layer_levels(zones, "geom", cell_size)
-    out = S.assign_od_zones(points, cover, {lv: f"origin_{lv}" for lv in levels},
-                            {lv: f"destination_{lv}" for lv in levels}, cell_size=cell_size, levels=grid)
+    out = S.assign_od_zones(points, cover, {f"_zone_{lv}": f"origin_{lv}" for lv in levels},
+                            {f"_zone_{lv}": f"destination_{lv}" for lv in levels}, cell_size=cell_size, levels=grid)
     return out.select("month", *LEG_POINT_COLUMNS[:-2],
                       *[f"origin_{lv}" for lv in levels], *[f"destination_{lv}" for lv in levels])
 
