@@ -276,3 +276,15 @@ def test_dedupe_before_or_after_projection(spark):
     both = wt.limit(1).unionByName(wt2)
     assert J.monthly_trips(both).count() == 2
     assert J.single_mode_trips(both).count() == 1
+
+
+def test_local_time_ignores_session_time_zone(spark):
+    rows = [(datetime.datetime(2020, 1, 15, 13, 30), "5")]
+    df = spark.createDataFrame(rows, "ts timestamp, s string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = df.select(local_time(F.col("ts"), F.col("s"), ts_type=T.TimestampType()).cast("string")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == "2020-01-15 21:30:00"

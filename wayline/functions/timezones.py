@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampNTZType
@@ -23,7 +21,8 @@ STATE_TIME_ZONES = {
 }
 DEFAULT_TIME_ZONE = "Australia/Sydney"
 
-_EPOCH = datetime.datetime(1970, 1, 1)
+# The epoch as a wall-clock reading; cast from text, which involves no time zone.
+_EPOCH_NTZ = "1970-01-01 00:00:00"
 
 
 def utc_wall_clock(ts: Column, ts_type: DataType | None = None) -> Column:
@@ -34,7 +33,7 @@ def utc_wall_clock(ts: Column, ts_type: DataType | None = None) -> Column:
     """
     if isinstance(ts_type, TimestampNTZType):
         return ts
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
 
 
 def zone_of_state(state: Column, zones: dict[str, str] | None = None,

@@ -66,8 +66,12 @@ def trips_touching(df: DataFrame, state: str) -> DataFrame:
 
 
 def mode_count(modes: str = "listOfModes"):
-    """Entries of the mode list, repeats counted; 0 for NULL or empty."""
-    return F.coalesce(F.size(F.col(modes)), F.lit(0))
+    """Entries of the mode list, repeats counted; 0 for NULL or empty.
+
+    The NULL case is explicit because ``size(NULL)`` is -1 under legacy
+    settings and NULL under ANSI.
+    """
+    return F.when(F.col(modes).isNull(), F.lit(0)).otherwise(F.size(F.col(modes)))
 
 
 def single_mode(df: DataFrame) -> DataFrame:
