@@ -169,8 +169,8 @@ def point_in_zone_join(points: DataFrame, cover: DataFrame, x: Column, y: Column
     pts = pts.withColumns({gx: F.when(G.valid_coordinate(F.col(px)), F.floor(F.col(px) / width)),
                            gy: F.when(G.valid_coordinate(F.col(py)), F.floor(F.col(py) / width))})
     zone_cols = [c for c in cover.columns if c not in COVER_COLUMNS]
-    # The cover side carries fixed helper names, so two joins with one cover
-    # (both ends of a leg) plan the same broadcast, which Spark then reuses.
+    # Cover helpers get fixed names and point helpers the prefix; both are
+    # dropped after the join, so chained joins with one cover never clash.
     cv = cover.select(*zone_cols, *[F.col(c).alias(f"_z{c}") for c in COVER_COLUMNS])
     edges, X, Y = F.col("_z_edges"), F.col(px), F.col(py)
     if include_boundary:
