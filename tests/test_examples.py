@@ -15,6 +15,7 @@ from wayline.operators import weighted as W
 from wayline.plans import jobs as J
 
 D = "2020-01-15"
+# Route texts made up for the test, including malformed ones.
 ROUTES = [
     (f"F/L1/{D} 08:00:00/{D} 08:02:00/100.5/0->B/L2/{D} 08:02:00/{D} 08:05:00/200/0",
      f"{D} 08:00:00", f"{D} 08:05:00", 300, ["L1", "L2"], 300.5),
@@ -38,6 +39,7 @@ def test_route_rules(spark):
 
 
 def test_segment_distance_forms(spark):
+    # a made-up route whose distance fields are deliberately malformed
     route = "F/a/t/t/NaN/0->F/b/t/t/-/0->F/c/t/t/12,5/0->F/d/t/t//0->F/e/t/t/ 7.5 /0"
     df = spark.createDataFrame([(route,)], "routeTaken string")
     segs = L.explode_segments(df, keep=[]).orderBy("seg_pos").collect()
@@ -81,6 +83,7 @@ def test_daylight_saving_end_shares_wall_clock(spark):
 
 
 def test_weights_cleaning(spark):
+    # made-up weight texts, junk included
     rows = [("a", t, "20200101") for t in ["2.7", "0.9", "0", "-1", "abc", "1e2", " 42.50 ", "NaN", "", None, "n/a"]]
     df = spark.createDataFrame(rows, "agentId string, weight string, file_date string")
     got = sorted(r.weight for r in TR.clean_weights(df).collect())

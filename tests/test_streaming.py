@@ -15,6 +15,7 @@ TRIP_SCHEMA = (f"agentId string, startGeoUnitId string, endGeoUnitId string, sta
 
 
 def _trip(agent, day, minute, route_links):
+    """A made-up trip of two legs over the given links."""
     start = datetime.datetime(2020, 3, int(day[-2:]), 1, minute)
     route = "->".join(f"F/{l}/2020-03-{day[-2:]} 01:{minute:02d}:00/2020-03-{day[-2:]} 01:{minute + 1:02d}:00/10/0"
                       for l in route_links)
