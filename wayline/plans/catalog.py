@@ -355,3 +355,8 @@ def stay_stats_by_sa4(spark: SparkSession, root: str) -> DataFrame:
 def cell_status_by_sa2(spark: SparkSession, root: str) -> DataFrame:
     """Zoned cells per snapshot, SA2 and status."""
     return RP.cell_status_by_sa2(_cell_zones(spark, root))
+
+
+def od_matrix_sa2(spark: SparkSession, root: str) -> DataFrame:
+    """Daily origin-destination matrix of weighted trips between SA2 areas."""
+    return RP.od_matrix_sa2(_wtrips(spark, root), _t(spark, root, "geo_hierarchy"))

@@ -697,4 +697,11 @@ FROM mtrips WHERE weight >= 1 GROUP BY ALL""",
     "cell_status_by_sa2": f"""WITH {CELL_ZONES}
 SELECT file_date, sa2, lower(trim(cell_status)) AS status, count(DISTINCT cgi) AS cells, count(*) AS rows
 FROM cz GROUP BY ALL""",
+
+    "od_matrix_sa2": f"""WITH {WT},
+h AS (SELECT DISTINCT geo_hierarchy_base_id AS u, sa2 FROM geo_hierarchy)
+SELECT CAST(wt.startTimeConverted AS DATE) AS date, o.sa2 AS origin_sa2, d.sa2 AS destination_sa2,
+       count(*) AS trips, CAST(sum(wt.weight) AS BIGINT) AS persons
+FROM wt LEFT JOIN h o ON o.u = wt.startGeoUnitId LEFT JOIN h d ON d.u = wt.endGeoUnitId
+GROUP BY ALL""",
 }

@@ -391,3 +391,18 @@ def cell_status_by_sa2(zoned: DataFrame) -> DataFrame:
     status = F.lower(F.trim(F.col("cell_status")))
     return zoned.groupBy("file_date", "sa2", status.alias("status")).agg(
         F.count_distinct("cgi").alias("cells"), F.count(F.lit(1)).alias("rows"))
+
+
+def od_matrix_sa2(wtrips: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Per local date and origin and destination SA2: weighted trips and persons.
+
+    Each end takes the SA2 of its base unit (each distinct SA2 once, NULL
+    when the unit is unknown); the hierarchy is a dimension joined by key.
+    """
+    sa2 = hierarchy.select(F.col("geo_hierarchy_base_id").alias("_unit"), "sa2").distinct()
+    o = sa2.select(F.col("_unit").alias("_o"), F.col("sa2").alias("origin_sa2"))
+    d = sa2.select(F.col("_unit").alias("_d"), F.col("sa2").alias("destination_sa2"))
+    t = wtrips.select("startTimeConverted", "startGeoUnitId", "endGeoUnitId", "weight")
+    t = t.join(o, t["startGeoUnitId"] == o["_o"], "left").join(d, F.col("endGeoUnitId") == d["_d"], "left")
+    return t.groupBy(F.to_date("startTimeConverted").alias("date"), "origin_sa2", "destination_sa2").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(F.col("weight").cast("long")).alias("persons"))
