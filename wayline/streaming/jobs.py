@@ -97,9 +97,13 @@ def multimodal_legs_stream(spark: SparkSession, trips_root: str, trip_schema: St
     wt = J.weighted_trips(trips, weights, hierarchy, state=state)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        _stage_batch(batch, stage_root, batch_id)
-        day_trips = _staged_days(spark, batch, stage_root, batch_id)
-        _replace_days(J.multimodal_legs(day_trips), out_root, "file_date")
+        batch.persist()
+        try:
+            _stage_batch(batch, stage_root, batch_id)
+            day_trips = _staged_days(spark, batch, stage_root, batch_id)
+            _replace_days(J.multimodal_legs(day_trips), out_root, "file_date")
+        finally:
+            batch.unpersist()
 
     writer = wt.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
@@ -118,10 +122,13 @@ def home_stay_stats_stream(spark: SparkSession, stays_root: str, stay_schema: St
     stays = _source(spark, stays_root, schema, files_per_batch)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        _stage_batch(batch, stage_root, batch_id)
-        day_stays = _staged_days(spark, batch, stage_root, batch_id)
-        stats = J.home_stay_stats(day_stays, hierarchy, state=state)
-        _replace_days(stats, out_root, "date")
+        batch.persist()
+        try:
+            _stage_batch(batch, stage_root, batch_id)
+            day_stays = _staged_days(spark, batch, stage_root, batch_id)
+            _replace_days(J.home_stay_stats(day_stays, hierarchy, state=state), out_root, "date")
+        finally:
+            batch.unpersist()
 
     writer = stays.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
