@@ -87,3 +87,19 @@ def test_spatial_join_equals_brute_force(spark, cell_size, coords, boundary):
                                                        boundary, cell_size).collect()}
     exp = {(i, z) for i, x, y in pts for z, rings in shapes.items() if _inside(rings, x, y, boundary)}
     assert got == exp
+
+
+def test_distinct_agent_sketch_is_exact_when_small_and_close_when_large(spark):
+    from wayline.plans import reports as RP
+
+    # made-up trips: group g holds g*g*7 + 1 distinct agent ids, each seen three times
+    ids = spark.range(0, 60).selectExpr("id AS g").selectExpr("g", "explode(sequence(0, CAST(g * g * 7 AS INT))) AS k")
+    trips = (ids.selectExpr("md5(concat(g, '-', k)) AS agentId", "concat('u', g) AS startGeoUnitId",
+                            "'20200301' AS file_date")
+             .selectExpr("*", "explode(array(1, 2, 3)) AS r").drop("r"))
+    hierarchy = spark.range(0, 60).selectExpr("concat('u', id) AS geo_hierarchy_base_id", "concat('s', id) AS sa2")
+    got = {r.origin_sa2: r.agents for r in RP.distinct_agents_approx(trips, hierarchy).collect()}
+    for g in range(60):
+        exact = g * g * 7 + 1
+        est = got[f"s{g}"]
+        assert est == exact if exact <= 100 else abs(est - exact) <= 0.05 * exact
