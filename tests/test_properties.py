@@ -103,3 +103,17 @@ def test_distinct_agent_sketch_is_exact_when_small_and_close_when_large(spark):
         exact = g * g * 7 + 1
         est = got[f"s{g}"]
         assert est == exact if exact <= 100 else abs(est - exact) <= 0.05 * exact
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(1, 60), st.integers(0, 300).map(float)), min_size=1, max_size=80))
+def test_sketch_median_is_within_its_rank_bound(spark, rows):
+    df = spark.createDataFrame([("g", f"a{i}", w, x) for i, (w, x) in enumerate(rows)],
+                               "k string, agent_id string, w int, x double")
+    v = W.sketch_median_of_replicas(df, ["k"], "x", "w", "agent_id").first()["_median"]
+    total = sum(w for w, _ in rows)
+    e = math.ceil(total / 10000)
+    below = sum(w for w, x in rows if x < v)
+    rank = sum(w for w, x in rows if x <= v)
+    assert v in {x for _, x in rows}
+    assert below <= total / 2 + e and rank >= total / 2 - e
