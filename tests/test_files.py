@@ -131,3 +131,26 @@ def test_backfill_restart(spark, root, scratch):
     wt = J.weighted_trips(trips, table(spark, root, "agent_weights"), table(spark, root, "geo_hierarchy"))
     exp = wt.where(F.col("file_date") <= "20200305")
     assert spark_rows(got) == spark_rows(exp)
+
+
+def test_cell_and_boundary_readers(spark, scratch):
+    from wayline.schemas import CELL_FIELDS
+
+    # a made-up cell row of 28 pipe-separated fields
+    fields = [f"v{i}" for i in range(28)]
+    fields[CELL_FIELDS.index("lac")], fields[CELL_FIELDS.index("cell_id")] = "12", "345"
+    os.makedirs(f"{scratch}/cells/20200415")
+    with open(f"{scratch}/cells/20200415/part-0.csv", "w") as fh:
+        fh.write("|".join(fields) + "\n")
+    cells = IO.read_cells(spark, f"{scratch}/cells", "20200415")
+    r = cells.first()
+    assert cells.columns == CELL_FIELDS + ["file_date"] and r.file_date == "20200415"
+    assert r.lac == "12" and r.cell_status == "v27"
+    from wayline.operators.cells import with_cgi
+    assert with_cgi(cells).first().cgi == "505-02-12-345"
+    os.makedirs(f"{scratch}/b")
+    with open(f"{scratch}/b/zones.csv", "w") as fh:
+        fh.write("SSC_CODE16|SSC_NAME16|geometry\n")
+        fh.write("S1|North|POLYGON ((0 0, 1 0, 1 1, 0 1, 0 0))\n")
+    b = IO.read_boundaries(spark, f"{scratch}/b", {"SSC_CODE16": "suburb_code", "SSC_NAME16": "suburb_name"})
+    assert b.columns == ["suburb_code", "suburb_name", "geometry"] and b.first().suburb_name == "North"
