@@ -154,3 +154,12 @@ def test_cell_and_boundary_readers(spark, scratch):
         fh.write("S1|North|POLYGON ((0 0, 1 0, 1 1, 0 1, 0 0))\n")
     b = IO.read_boundaries(spark, f"{scratch}/b", {"SSC_CODE16": "suburb_code", "SSC_NAME16": "suburb_name"})
     assert b.columns == ["suburb_code", "suburb_name", "geometry"] and b.first().suburb_name == "North"
+
+
+def test_both_folder_namings_are_read(spark, scratch):
+    spark.createDataFrame([("a", "1", "20200301"), ("b", "2", "20200302")], "agentId string, weight string, file_date string") \
+        .write.partitionBy("file_date").csv(f"{scratch}/w")
+    spark.createDataFrame([("c", "3")], "agentId string, weight string").write.csv(f"{scratch}/w/20200303")
+    got = sorted((r.agentId, r.file_date) for r in IO.read_weights(spark, f"{scratch}/w", "202003").collect())
+    assert got == [("a", "20200301"), ("b", "20200302"), ("c", "20200303")]
+    assert IO.read_weights(spark, f"{scratch}/w", "20200302").count() == 1

@@ -165,29 +165,39 @@ def run_home_stay_stats_national(spark: SparkSession, stays_root: str, hierarchy
 
 def run_trip_period_backfill(spark: SparkSession, trips_root: str, weights_root: str, hierarchy_path: str,
                              first_day: str, last_day: str, out_root: str, state: str = "1",
-                             rerun: bool = False) -> list[str]:
+                             rerun: bool = False, days_per_job: int = 7) -> list[str]:
     """The daily weighted-trip job for every day from ``first_day`` to ``last_day``.
 
-    Each day is stored as its own partition ``<out_root>/file_date=<D>/``
-    with dynamic partition overwrite, then recorded as finished by an empty
-    marker ``<out_root>/_finished/<D>``.  A restarted run skips finished
-    days; a day stopped part way has no marker and is rerun, replacing any
-    partial partition.  ``rerun=True`` recomputes finished days too.  Days
-    without trip files contribute nothing.  Returns the days computed.
+    Days run in groups of ``days_per_job`` per Spark job; the job groups
+    within each day, so the rows equal those of separate daily runs.  Each
+    day is stored as its own partition ``<out_root>/file_date=<D>/`` with
+    dynamic partition overwrite; after a group commits, its days are
+    appended to the ledger ``<out_root>/_finished``.  A restarted run skips
+    the days in the ledger; a group stopped part way is not in it and is
+    rerun, replacing any partial partitions.  ``rerun=True`` recomputes
+    finished days too.  Days without trip files contribute nothing.
+    Returns the days computed.
     """
     IO.validate_state(state)
-    done_root = out_root.rstrip("/") + "/_finished"
-    computed = []
-    for day in _days(first_day, last_day):
-        marker = f"{done_root}/{day}"
-        if not rerun and _has_files(spark, marker):
-            continue
-        if _has_files(spark, IO.period_path(trips_root, day)):
-            wt = weighted_trips_day(spark, trips_root, weights_root, hierarchy_path, day, state)
-            IO.write_days(wt, out_root)
-        spark.createDataFrame([], "day string").write.mode("overwrite").parquet(marker)
-        computed.append(day)
-    return computed
+    ledger = out_root.rstrip("/") + "/_finished"
+    days = _days(first_day, last_day)
+    finished = set()
+    if not rerun and _has_files(spark, ledger):
+        finished = {r[0] for r in spark.read.parquet(ledger).collect()}
+    todo = [d for d in days if d not in finished]
+    hierarchy = spark.read.parquet(hierarchy_path)
+    for i in range(0, len(todo), days_per_job):
+        group = todo[i:i + days_per_job]
+        if _has_files(spark, IO.days_glob(trips_root, group)):
+            trips = IO.read_period(spark, trips_root, group)
+            try:
+                weights = IO.read_weights(spark, weights_root, group)
+            except AnalysisException:
+                weights = None
+            if weights is not None:
+                IO.write_days(J.weighted_trips(trips, weights, hierarchy, state=state), out_root)
+        spark.createDataFrame([(d,) for d in group], "day string").write.mode("append").parquet(ledger)
+    return todo
 
 
 def read_backfill(spark: SparkSession, out_root: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Daily and monthly file layouts.
 
 Inputs and outputs are stored one directory per period below a dataset
-root: ``<root>/<YYYYMMDD>/`` for a day, and a month is every day directory
-whose name starts with ``YYYYMM``.  The period of a row is taken from the
-path of the file it was read from, below the dataset root.
+root: ``<root>/<YYYYMMDD>/`` for a day (``<root>/file_date=<YYYYMMDD>/``
+is read as well), and a month is every day directory whose name starts
+with ``YYYYMM``.  The period of a row is taken from the path of the file it
+was read from, below the dataset root.
 """
 
 from __future__ import annotations
@@ -70,18 +71,30 @@ def with_file_date(df: DataFrame, root: str) -> DataFrame:
     return df.withColumn("file_date", file_date_from_path(root))
 
 
-def _glob(root: str, period: str | None) -> str:
+def days_glob(root: str, days: list[str]) -> str:
+    """Folders of several days at once, in either folder naming."""
+    for d in days:
+        validate_day(d)
+    return period_path(root, "{,file_date=}{" + ",".join(days) + "}")
+
+
+def period_glob(root: str, period: str | None) -> str:
+    """Folders of one day, one month or every period, in either folder naming."""
     if period is None:
         return period_path(root, "*")
-    return period_path(root, period if len(period) == 8 else period + "*")
+    return period_path(root, "{,file_date=}" + (period if len(period) == 8 else period + "*"))
 
 
-def read_period(spark: SparkSession, root: str, period: str | None = None) -> DataFrame:
-    """Parquet rows of one day, one month (``YYYYMM``) or every period, with file_date."""
-    if period is not None:
-        (validate_day if len(period) == 8 else validate_month)(period)
-    df = spark.read.parquet(_glob(root, period))
-    return df.withColumn("file_date", file_date_from_path(root))
+
+def read_period(spark: SparkSession, root: str, period: str | list[str] | None = None) -> DataFrame:
+    """Parquet rows of one day, one month (``YYYYMM``), a list of days or every period, with file_date."""
+    if isinstance(period, list):
+        path = days_glob(root, period)
+    else:
+        if period is not None:
+            (validate_day if len(period) == 8 else validate_month)(period)
+        path = period_glob(root, period)
+    return spark.read.parquet(path).withColumn("file_date", file_date_from_path(root))
 
 
 def read_month(spark: SparkSession, root: str, month: str) -> DataFrame:
@@ -91,14 +104,14 @@ def read_month(spark: SparkSession, root: str, month: str) -> DataFrame:
 WEIGHT_SCHEMA = StructType([StructField("agentId", StringType()), StructField("weight", StringType())])
 
 
-def read_weights(spark: SparkSession, root: str, period: str | None = None) -> DataFrame:
+def read_weights(spark: SparkSession, root: str, period: str | list[str] | None = None) -> DataFrame:
     """Headerless comma CSV weight files: agent id and weight text, dated by path.
 
     Only the first two fields are used; further fields are ignored.
     """
     df = (spark.read.schema(WEIGHT_SCHEMA).option("header", "false").option("mode", "PERMISSIVE")
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-          .csv(_glob(root, period)))
+          .csv(days_glob(root, period) if isinstance(period, list) else period_glob(root, period)))
     return df.withColumn("file_date", file_date_from_path(root))
 
 
@@ -109,7 +122,7 @@ def read_cells(spark: SparkSession, root: str, period: str | None = None) -> Dat
     """Headerless pipe-delimited cell inventory files of 28 named fields, dated by path."""
     df = (spark.read.schema(CELL_SCHEMA).option("header", "false").option("sep", "|")
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-          .csv(_glob(root, period)))
+          .csv(period_glob(root, period)))
     return df.withColumn("file_date", file_date_from_path(root))
 
 
