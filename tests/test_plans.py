@@ -46,3 +46,9 @@ def test_scan_prunes_columns(spark, root):
     p = plan(df)
     assert "coords" not in p.split("ReadSchema")[-1].split("\n")[0]
     assert "PushedFilters" in p
+
+
+def test_point_queries_do_not_read_route_text(spark, root):
+    p = plan(catalog.point_in_zone_strict(spark, root))
+    trips_scan = [line for line in p.split("\n") if "trips.parquet" in line and "ReadSchema" in line]
+    assert trips_scan and all("routeTaken" not in line for line in trips_scan)

@@ -27,6 +27,19 @@ def explode_legs(trips: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
+def explode_leg_fields(trips: DataFrame, keep: list[str], fields: list[str]) -> DataFrame:
+    """One row per leg carrying only some of its fields, so the scan skips the rest.
+
+    Reading ``linksInfo.<field>`` as arrays lets Parquet column pruning
+    leave out the others (such as the long route text); the arrays are
+    zipped back per leg in position order.  Rows match :func:`explode_legs`.
+    """
+    zipped = F.arrays_zip(*[F.col(f"linksInfo.{f}").alias(f) for f in fields])
+    out = trips.select(*keep, F.posexplode(zipped).alias("leg_pos", "_leg"))
+    return out.select(*keep, F.col("leg_pos").cast("int").alias("leg_pos"),
+                      *[F.col(f"_leg.{f}").alias(f) for f in fields])
+
+
 def explode_segments(legs: DataFrame, keep: list[str]) -> DataFrame:
     """One row per ``->`` piece of each non-NULL route, with its fields as written.
 

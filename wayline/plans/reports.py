@@ -256,7 +256,7 @@ def leg_start_points_in_zones(trips: DataFrame, sa1_zones: DataFrame, include_bo
                               cell_size: float = S.DEFAULT_CELL_SIZE) -> DataFrame:
     """Leg start points matched to the SA1 zones holding them."""
     cover = S.zone_layer(sa1_zones, "geom", {"origin_sa1": "origin_sa1"}, cell_size)
-    pts = leg_rows(trips).select(*TRIP_ID, "leg_pos", "startLon", "startLat")
+    pts = L.explode_leg_fields(trips, TRIP_ID, ["startLon", "startLat"])
     out = S.point_in_zone_join(pts, cover, F.col("startLon"), F.col("startLat"), "inner",
                                include_boundary, cell_size, levels=S.layer_levels(sa1_zones, "geom", cell_size))
     return out.select(*TRIP_ID, "leg_pos", "origin_sa1")
