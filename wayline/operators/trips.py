@@ -109,9 +109,13 @@ def weighted_trips(trips: DataFrame, weights: DataFrame, hierarchy: DataFrame,
 
     ``weights`` is raw (text weights); the result keeps ``file_date`` as its
     last column so that daily and monthly steps can group within a period.
+    The areas come first: they are lookups in a dimension, so the state
+    filter runs before the one shuffle of this job (trips with weights) and
+    trips of other states never cross the network.  The inner join with the
+    weights commutes with the lookups and the filter, so the rows are those
+    of joining the weights first.
     """
-    t = attach_weights(trips, clean_weights(weights))
-    t = attach_od_areas(t, hierarchy)
-    t = trips_touching(t, state)
+    t = trips_touching(attach_od_areas(trips, hierarchy), state)
+    t = attach_weights(t, clean_weights(weights))
     t = with_local_start(t)
     return t.select(*WEIGHTED_TRIP_COLUMNS, "file_date")
