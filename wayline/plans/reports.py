@@ -174,27 +174,32 @@ def leg_rows(trips: DataFrame) -> DataFrame:
     return L.explode_legs(trips, keep=TRIP_ID)
 
 
+def leg_routes(trips: DataFrame) -> DataFrame:
+    """One row per leg with only its route text, so the scan skips the other leg fields."""
+    return L.explode_leg_fields(trips, TRIP_ID, ["routeTaken"])
+
+
 def route_segments(trips: DataFrame) -> DataFrame:
     """One row per ``->`` piece of every non-NULL route, fields as written."""
-    return L.explode_segments(leg_rows(trips), keep=TRIP_ID + ["leg_pos"])
+    return L.explode_segments(leg_routes(trips), keep=TRIP_ID + ["leg_pos"])
 
 
 def route_leg_times(trips: DataFrame) -> DataFrame:
     """Leg start and end text from the route, parsed leniently, and the strict duration."""
-    legs = leg_rows(trips).where(F.col("routeTaken").isNotNull())
+    legs = leg_routes(trips).where(F.col("routeTaken").isNotNull())
     return L.with_route_times(legs).select(*TRIP_ID, "leg_pos", "leg_start_time", "leg_end_time",
                                            "leg_start_ts", "leg_end_ts", "leg_duration")
 
 
 def leg_totals_unmerged(trips: DataFrame) -> DataFrame:
     """Distance and links of every leg, one row per leg, equal legs kept apart."""
-    legs = leg_rows(trips).where(F.col("routeTaken").isNotNull())
+    legs = leg_routes(trips).where(F.col("routeTaken").isNotNull())
     return L.with_leg_totals(legs).select(*TRIP_ID, "leg_pos", "leg_distance", "leg_links")
 
 
 def route_quality_report(trips: DataFrame) -> DataFrame:
     """Per day: legs whose route is missing, empty, or gives no time, duration or distance."""
-    legs = L.with_route_times(leg_rows(trips))
+    legs = L.with_route_times(leg_routes(trips))
     route = F.col("routeTaken")
     has = route.isNotNull()
     dists = R.segment_distances(route)
