@@ -360,3 +360,10 @@ def cell_status_by_sa2(spark: SparkSession, root: str) -> DataFrame:
 def od_matrix_sa2(spark: SparkSession, root: str) -> DataFrame:
     """Daily origin-destination matrix of weighted trips between SA2 areas."""
     return RP.od_matrix_sa2(_wtrips(spark, root), _t(spark, root, "geo_hierarchy"))
+
+
+def cell_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """SA1 zones without an in-service cell, per snapshot present."""
+    cells = _t(spark, root, "cell_inventory")
+    snapshots = [r[0] for r in cells.select("file_date").distinct().collect()]
+    return RP.cell_coverage_gaps(cells, _t(spark, root, "sa1_boundaries"), snapshots)

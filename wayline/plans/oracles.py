@@ -704,4 +704,14 @@ SELECT CAST(wt.startTimeConverted AS DATE) AS date, o.sa2 AS origin_sa2, d.sa2 A
        count(*) AS trips, CAST(sum(wt.weight) AS BIGINT) AS persons
 FROM wt LEFT JOIN h o ON o.u = wt.startGeoUnitId LEFT JOIN h d ON d.u = wt.endGeoUnitId
 GROUP BY ALL""",
+
+    "cell_coverage_gaps": f"""WITH {CELL_POINTS},
+{zone_cte('a', 'sa1_boundaries', 'geometry', ['SA1_MAIN16', 'SA2_MAIN16', 'SA2_NAME16'])},
+live AS (SELECT pid, px, py FROM cpts JOIN cells USING (pid) WHERE lower(trim(cell_status)) = 'in service'),
+{contains_cte('in_a', 'a', 'live', 'SA1_MAIN16')},
+covered AS (SELECT DISTINCT c.file_date, i.SA1_MAIN16 AS sa1 FROM in_a i JOIN cells c USING (pid)),
+snaps AS (SELECT DISTINCT file_date FROM cell_inventory)
+SELECT s.file_date, a.SA1_MAIN16 AS sa1, a.SA2_MAIN16 AS sa2, a.SA2_NAME16 AS sa2_name
+FROM a_raw a CROSS JOIN snaps s
+WHERE NOT EXISTS (SELECT 1 FROM covered v WHERE v.sa1 = a.SA1_MAIN16 AND v.file_date = s.file_date)""",
 }

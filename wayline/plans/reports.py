@@ -411,3 +411,27 @@ def od_matrix_sa2(wtrips: DataFrame, hierarchy: DataFrame) -> DataFrame:
     t = t.join(o, t["startGeoUnitId"] == o["_o"], "left").join(d, F.col("endGeoUnitId") == d["_d"], "left")
     return t.groupBy(F.to_date("startTimeConverted").alias("date"), "origin_sa2", "destination_sa2").agg(
         F.count(F.lit(1)).alias("trips"), F.sum(F.col("weight").cast("long")).alias("persons"))
+
+
+def cell_coverage_gaps(cells: DataFrame, sa1_boundaries: DataFrame, snapshots: list[str],
+                       cell_size: float = S.DEFAULT_CELL_SIZE) -> DataFrame:
+    """SA1 zones that hold no in-service cell on a snapshot, one row per zone and snapshot.
+
+    Each zone gathers the snapshots on which an in-service cell lies
+    strictly inside it (at most one entry per snapshot); the snapshots it
+    lacks are the gaps.  ``snapshots`` lists the snapshot dates compared.
+    """
+    layer = {"SA1_MAIN16": "sa1"}
+    cover = S.zone_layer(sa1_boundaries, "geometry", layer, cell_size)
+    c = C.with_coordinates(cells).where(F.lower(F.trim(F.col("cell_status"))) == "in service")
+    c = c.select("file_date", "gda_94_longitude", "gda_94_latitude")
+    inside = S.point_in_zone_join(c, cover, F.col("gda_94_longitude"), F.col("gda_94_latitude"), "inner",
+                                  cell_size=cell_size, levels=S.layer_levels(sa1_boundaries, "geometry", cell_size))
+    covered = inside.groupBy("sa1").agg(F.collect_set("file_date").alias("_have"))
+    zones = sa1_boundaries.select(F.col("SA1_MAIN16").alias("sa1"), F.col("SA2_MAIN16").alias("sa2"),
+                                  F.col("SA2_NAME16").alias("sa2_name"))
+    every = F.array(*[F.lit(d) for d in sorted(snapshots)])
+    out = zones.join(covered, "sa1", "left").select(
+        "sa1", "sa2", "sa2_name",
+        F.explode(F.array_except(every, F.coalesce(F.col("_have"), F.array().cast("array<string>")))).alias("file_date"))
+    return out.select("file_date", "sa1", "sa2", "sa2_name")
