@@ -111,8 +111,7 @@ def _set_rows(k: int):
             sets = list(shingle_sets(batch.column(2), k))
             # another row of a repeated id may hold another text
             own = np.array([_mark(s) for s in sets], np.int64) == np.asarray(batch.column(1))
-            table = pa.record_batch({"rep": batch.column(0), "mark": batch.column(1),
-                                     "set": pa.array([s.tobytes() for s in sets], pa.binary())})
+            table = pa.record_batch({"rep": batch.column(0), "set": pa.array([s.tobytes() for s in sets], pa.binary())})
             yield table.filter(pa.array(own))
     return run
 
@@ -192,30 +191,45 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     members = stored(sketched.select("mark", "n", F.explode("words").alias("word"))
                      .withColumns({"least": F.min("mark").over(by_word), "most": F.max("mark").over(by_word)})
                      .where("least <> most").select("word", "mark", "n").distinct()
-                     .withColumns({"g": F.bit_xor(F.xxhash64("mark")).over(by_word),
-                                   "hashes": F.count("*").over(by_word) * F.max("n").over(by_word)})
-                     .select("g", "hashes", "mark").distinct())
-    wanted = members.select("mark").distinct().join(reps, "mark").select(F.col("rep").alias("id"), "mark")
-    sets = map_arrow(rows.join(wanted, "id").select("id", "mark", "text"), _set_rows(k),
-                     "rep long, mark long, set binary")
-
-    # A group too large for one task is dealt into chunks, and every two chunks meet in a task.
-    own = F.expr("pmod(xxhash64(mark, 1), chunks)")
-    units = (members.withColumn("chunks", F.expr(f"1 + hashes div {CHUNK_HASHES}"))
-             .select("g", "mark", own.alias("own"), F.explode(F.expr("sequence(0, chunks - 1)")).alias("other"))
-             .select("g", "mark", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     F.expr("case when own = other then 2 when own < other then 0 else 1 end").alias("side")))
-    # The chunk's own members are compared in the unit (i, i) alone.
-    met = (units.join(sets, "mark").select("g", "i", "j", "side", "rep", "set")
-           .repartition("g", "i", "j").sortWithinPartitions("g", "i", "j"))
-    links = map_arrow(met, _links_within(num, den), "a long, b long")
-    found = connected_components(links)
+                     .withColumns({"g": F.bit_xor(F.xxhash64("mark")).over(by_word), "members": F.count("*").over(by_word),
+                                   "largest": F.max("n").over(by_word)})
+                     .select("g", "members", "largest", "mark").distinct().join(reps, "mark"))
+    wanted = members.select(F.col("rep").alias("id"), "mark").distinct()
+    sets = stored(map_arrow(rows.join(wanted, "id").select("id", "mark", "text"), _set_rows(k), "rep long, set binary"))
+
+    # Each set is first compared in its largest group alone. Then only groups count that still hold sets of
+    # more than one component, as no other link can join any.
+    largest = Window.partitionBy("rep").orderBy(F.desc("members"), "g")
+    first = members.withColumn("i", F.row_number().over(largest)).where("i = 1")
+    links = _links_of(first, sets, num, den)
+    known = connected_components(links)
+    placed = members.join(known, F.col("rep") == F.col("node"), "left").withColumn("of", F.coalesce("component", "rep"))
+    open_groups = placed.groupBy("g").agg(F.min("of").alias("a"), F.max("of").alias("b")).where("a <> b").select("g")
+    more = _links_of(members.join(open_groups, "g"), sets, num, den)
+    found = connected_components(links.union(more))
     return (sketched.select("id", "n", "mark").join(reps, "mark", "left")
             .join(found, F.col("rep") == F.col("node"), "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "rep", "id").alias("component_id")))
 
 
+def _links_of(members: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
+    """Links that connect all similar sets of each group; every set meets every other of its group.
+
+    A group too large for one task is dealt into chunks, and every two chunks
+    meet in a task. The members of one chunk are compared in the task where it
+    meets itself.
+    """
+    own = F.expr("pmod(xxhash64(rep), chunks)")
+    units = (members.withColumn("chunks", F.expr(f"1 + members * largest div {CHUNK_HASHES}"))
+             .select("g", "rep", own.alias("own"), F.explode(F.expr("sequence(0, chunks - 1)")).alias("other"))
+             .select("g", "rep", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                     F.expr("case when own = other then 2 when own < other then 0 else 1 end").alias("side")))
+    met = (units.join(sets, "rep").select("g", "i", "j", "side", "rep", "set")
+           .repartition("g", "i", "j").sortWithinPartitions("g", "i", "j"))
+    return stored(map_arrow(met, _links_within(num, den), "a long, b long"))
+
+
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 5,
                            similarity: tuple[int, int] = (80, 100)) -> DataFrame:
     """``docs`` with only the text of the smallest id of each group of similar texts.
