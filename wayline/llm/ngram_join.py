@@ -111,16 +111,22 @@ def _set_rows(k: int):
             sets = list(shingle_sets(batch.column(2), k))
             # another row of a repeated id may hold another text
             own = np.array([_mark(s) for s in sets], np.int64) == np.asarray(batch.column(1))
-            table = pa.record_batch({"rep": batch.column(0), "set": pa.array([s.tobytes() for s in sets], pa.binary())})
+            table = pa.record_batch({"rep": batch.column(0), "n": pa.array([len(s) for s in sets], pa.int64()),
+                                     "set": pa.array([s.tobytes() for s in sets], pa.binary()),
+                                     "sketch": pa.array([_parity(s).tobytes() for s in sets], pa.binary())})
             yield table.filter(pa.array(own))
     return run
 
 
-def _parity(sets: list[np.ndarray]) -> np.ndarray:
-    """One-bit-per-element parity sketches, at least twice as many bits as the largest set has elements."""
-    bits = max(64, 1 << min(int(2 * max(map(len, sets))).bit_length(), 13))
-    rows = [np.packbits((np.bincount((s & _U(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)) for s in sets]
-    return np.stack(rows).view(_U)
+def _parity(hashes: np.ndarray) -> np.ndarray:
+    """A one-bit-per-element parity sketch of at least twice as many bits as the set has elements."""
+    bits = max(64, 1 << (2 * len(hashes) - 1).bit_length())
+    return np.packbits((np.bincount((hashes & _U(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(np.uint8)).view(_U)
+
+
+def _fold(sketch: np.ndarray, words: int) -> np.ndarray:
+    """A sketch of fewer bits: its parts, laid over each other by exclusive-or."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, words), axis=0)
 
 
 def _similar(a: np.ndarray, b: np.ndarray, num: int, den: int) -> bool:
@@ -128,42 +134,58 @@ def _similar(a: np.ndarray, b: np.ndarray, num: int, den: int) -> bool:
     return den * common >= num * (len(a) + len(b) - common)
 
 
-def _links_within(num: int, den: int):
-    """Links that connect every pair of similar sets of a group, directly or through others of it."""
-    def links(group: pa.Table) -> list[tuple[int, int]]:
-        reps = np.asarray(group.column("rep"))
-        sets = [np.frombuffer(b.as_buffer(), dtype=_U) for c in group.column("set").chunks for b in c]
-        side = np.asarray(group.column("side"))
-        if len(sets) == 2:
-            apart = side[0] == 2 or side[0] != side[1]
-            return [(reps[0], reps[1])] if apart and _similar(*sets, num, den) else []
-        size = np.array([len(s) for s in sets])
-        order = np.argsort(size, kind="stable")
-        reps, size, side, sets = reps[order], size[order], side[order], [sets[i] for i in order]
-        sketch, root, found = _parity(sets), np.arange(len(sets)), []
-        for i in range(len(sets) - 1):
-            end = np.searchsorted(size, size[i] * den // num, side="right")
-            near = np.arange(i + 1, end)
-            near = near[root[near] != root[i]]
-            if side[i] != 2:
-                near = near[side[near] != side[i]]
-            if not len(near):
-                continue
+def _values(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(b.as_buffer(), dtype=_U) for c in column.chunks for b in c]
+
+
+def _partners(size: np.ndarray, side: np.ndarray, of: np.ndarray, sketches: list[np.ndarray], num: int, den: int):
+    """For each set in turn, the later ones that may be similar: of fitting size, another component (``of``, which
+    may change meanwhile) and the other chunk, with sketches no further apart than similar sets are."""
+    words = min(map(len, sketches))
+    sketch = np.stack([_fold(s, words) for s in sketches])
+    for i in range(len(size) - 1):
+        near = np.arange(i + 1, np.searchsorted(size, size[i] * den // num, side="right"))
+        near = near[of[near] != of[i]]
+        if side[i] != 2:
+            near = near[side[near] != side[i]]
+        if len(near):
             apart = np.bitwise_count(sketch[near] ^ sketch[i]).sum(axis=1, dtype=np.int64)
-            for j in near[apart <= _most_different(size[near] + size[i], num, den)]:
-                if root[j] != root[i] and _similar(sets[i], sets[j], num, den):
-                    root[root == root[j]] = root[i]
-                    found.append((reps[i], reps[j]))
-        return found
+            yield i, near[apart <= _most_different(size[near] + size[i], num, den)]
+
 
+def _links_within(num: int, den: int):
+    """Links that connect every pair of similar sets of a group, directly or through others of it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped(batches, ["g", "i", "j"]):
-            if found := links(group):
+            sets = _values(group.column("set"))
+            order = np.argsort([len(s) for s in sets], kind="stable")
+            sets, rep, side = [sets[i] for i in order], np.asarray(group.column("rep"))[order], np.asarray(group.column("side"))[order]
+            of, found = np.arange(len(sets)), []
+            for i, near in _partners(np.array([len(s) for s in sets]), side, of, [_parity(s) for s in sets], num, den):
+                for j in near:
+                    if of[j] != of[i] and _similar(sets[i], sets[j], num, den):
+                        of[of == of[j]] = of[i]
+                        found.append((rep[i], rep[j]))
+            if found:
                 a, b = np.array(found, dtype=np.int64).T
                 yield pa.record_batch({"a": a, "b": b})
     return run
 
 
+def _close_pairs(num: int, den: int):
+    """Pairs of a group in different components whose sketches do not rule out that they are similar."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in grouped(batches, ["g", "i", "j"]):
+            size = np.asarray(group.column("n"))
+            order = np.argsort(size, kind="stable")
+            rep, side, of = (np.asarray(group.column(c))[order] for c in ("rep", "side", "of"))
+            sketches = _values(group.column("sketch"))
+            for i, near in _partners(size[order], side, of, [sketches[k] for k in order], num, den):
+                if len(near):
+                    yield pa.record_batch({"a": np.full(len(near), rep[i]), "b": rep[near], "largest": size[order][near]})
+    return run
+
+
 def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 5,
                         similarity: tuple[int, int] = (80, 100)) -> DataFrame:
     """Group texts whose ``k``-word shingle sets have a Jaccard similarity of at least ``similarity``.
@@ -195,17 +217,20 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                                    "largest": F.max("n").over(by_word)})
                      .select("g", "members", "largest", "mark").distinct().join(reps, "mark"))
     wanted = members.select(F.col("rep").alias("id"), "mark").distinct()
-    sets = stored(map_arrow(rows.join(wanted, "id").select("id", "mark", "text"), _set_rows(k), "rep long, set binary"))
+    sets = stored(map_arrow(rows.join(wanted, "id").select("id", "mark", "text"), _set_rows(k), "rep long, n long, set binary, sketch binary"))
 
-    # Each set is first compared in its largest group alone. Then only groups count that still hold sets of
-    # more than one component, as no other link can join any.
+    # Each set is first compared in its largest group alone. After that only groups count that still hold sets
+    # of more than one component. Their sketches, much smaller than the sets, tell which pairs are worth comparing.
     largest = Window.partitionBy("rep").orderBy(F.desc("members"), "g")
     first = members.withColumn("i", F.row_number().over(largest)).where("i = 1")
-    links = _links_of(first, sets, num, den)
+    links = stored(map_arrow(_met(first, sets, ["rep", "set"]), _links_within(num, den), "a long, b long"))
     known = connected_components(links)
     placed = members.join(known, F.col("rep") == F.col("node"), "left").withColumn("of", F.coalesce("component", "rep"))
-    open_groups = placed.groupBy("g").agg(F.min("of").alias("a"), F.max("of").alias("b")).where("a <> b").select("g")
-    more = _links_of(members.join(open_groups, "g"), sets, num, den)
+    open_groups = placed.groupBy("g").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low <> high").select("g")
+    close = map_arrow(_met(placed.join(open_groups, "g"), sets, ["rep", "of", "n", "sketch"]), _close_pairs(num, den),
+                      "a long, b long, largest long").distinct()
+    pairs = close.select(F.xxhash64("a", "b").alias("g"), F.lit(2).alias("members"), "largest", F.explode(F.array("a", "b")).alias("rep"))
+    more = map_arrow(_met(pairs, sets, ["rep", "set"]), _links_within(num, den), "a long, b long")
     found = connected_components(links.union(more))
     return (sketched.select("id", "n", "mark").join(reps, "mark", "left")
             .join(found, F.col("rep") == F.col("node"), "left")
@@ -213,21 +238,20 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                     F.coalesce("component", "rep", "id").alias("component_id")))
 
 
-def _links_of(members: DataFrame, sets: DataFrame, num: int, den: int) -> DataFrame:
-    """Links that connect all similar sets of each group; every set meets every other of its group.
+def _met(members: DataFrame, sets: DataFrame, columns: list[str]) -> DataFrame:
+    """The members of each group with ``columns`` of their sets, brought together so that every two meet.
 
     A group too large for one task is dealt into chunks, and every two chunks
     meet in a task. The members of one chunk are compared in the task where it
     meets itself.
     """
     own = F.expr("pmod(xxhash64(rep), chunks)")
-    units = (members.withColumn("chunks", F.expr(f"1 + members * largest div {CHUNK_HASHES}"))
-             .select("g", "rep", own.alias("own"), F.explode(F.expr("sequence(0, chunks - 1)")).alias("other"))
-             .select("g", "rep", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                     F.expr("case when own = other then 2 when own < other then 0 else 1 end").alias("side")))
-    met = (units.join(sets, "rep").select("g", "i", "j", "side", "rep", "set")
-           .repartition("g", "i", "j").sortWithinPartitions("g", "i", "j"))
-    return stored(map_arrow(met, _links_within(num, den), "a long, b long"))
+    chunks = members.withColumn("chunks", F.expr(f"1 + members * largest div {CHUNK_HASHES}"))
+    units = (chunks.withColumns({"own": own, "other": F.explode(F.expr("sequence(0, chunks - 1)"))})
+             .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other"),
+                           "side": F.expr("case when own = other then 2 when own < other then 0 else 1 end")}))
+    return (units.join(sets, "rep").select("g", "i", "j", "side", *columns)
+            .repartition("g", "i", "j").sortWithinPartitions("g", "i", "j"))
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 5,
