@@ -150,7 +150,9 @@ def _partners(size: np.ndarray, side: np.ndarray, of: np.ndarray, sketches: list
             near = near[side[near] != side[i]]
         if len(near):
             apart = np.bitwise_count(sketch[near] ^ sketch[i]).sum(axis=1, dtype=np.int64)
-            yield i, near[apart <= _most_different(size[near] + size[i], num, den)]
+            close = apart <= _most_different(size[near] + size[i], num, den)
+            if close.any():
+                yield i, near[close], apart[close]
 
 
 def _links_within(num: int, den: int):
@@ -161,7 +163,7 @@ def _links_within(num: int, den: int):
             order = np.argsort([len(s) for s in sets], kind="stable")
             sets, rep, side = [sets[i] for i in order], np.asarray(group.column("rep"))[order], np.asarray(group.column("side"))[order]
             of, found = np.arange(len(sets)), []
-            for i, near in _partners(np.array([len(s) for s in sets]), side, of, [_parity(s) for s in sets], num, den):
+            for i, near, _ in _partners(np.array([len(s) for s in sets]), side, of, [_parity(s) for s in sets], num, den):
                 for j in near:
                     if of[j] != of[i] and _similar(sets[i], sets[j], num, den):
                         of[of == of[j]] = of[i]
@@ -172,17 +174,29 @@ def _links_within(num: int, den: int):
     return run
 
 
-def _close_pairs(num: int, den: int):
-    """Pairs of a group in different components whose sketches do not rule out that they are similar."""
+def _close_pairs(num: int, den: int, closest_only: bool):
+    """Pairs of a group in different components whose sketches do not rule out that they are similar;
+    of every two components all such pairs, or only the closest one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped(batches, ["g", "i", "j"]):
             size = np.asarray(group.column("n"))
             order = np.argsort(size, kind="stable")
             rep, side, of = (np.asarray(group.column(c))[order] for c in ("rep", "side", "of"))
-            sketches = _values(group.column("sketch"))
-            for i, near in _partners(size[order], side, of, [sketches[k] for k in order], num, den):
-                if len(near):
-                    yield pa.record_batch({"a": np.full(len(near), rep[i]), "b": rep[near], "largest": size[order][near]})
+            sketches, size = _values(group.column("sketch")), size[order]
+            best: dict[tuple[int, int], tuple[float, int, int]] = {}
+            for i, near, apart in _partners(size, side, of, [sketches[k] for k in order], num, den):
+                if not closest_only:
+                    yield pa.record_batch({"a": np.full(len(near), rep[i]), "b": rep[near], "largest": size[near]})
+                    continue
+                share = apart / (size[near] + size[i])
+                nearest = np.argsort(share, kind="stable")
+                for k in nearest[np.unique(of[near][nearest], return_index=True)[1]]:
+                    both = (min(of[i], of[near[k]]), max(of[i], of[near[k]]))
+                    if both not in best or share[k] < best[both][0]:
+                        best[both] = share[k], i, near[k]
+            if best:
+                i, j = np.array([x[1:] for x in best.values()], dtype=np.int64).T
+                yield pa.record_batch({"a": rep[i], "b": rep[j], "largest": size[j]})
     return run
 
 
@@ -220,18 +234,21 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     sets = stored(map_arrow(rows.join(wanted, "id").select("id", "mark", "text"), _set_rows(k), "rep long, n long, set binary, sketch binary"))
 
     # Each set is first compared in its largest group alone. After that only groups count that still hold sets
-    # of more than one component. Their sketches, much smaller than the sets, tell which pairs are worth comparing.
+    # of more than one component. Their sketches, much smaller than the sets, tell which pairs are worth comparing:
+    # first the closest of every two components, which joins most of those that belong together, then all.
     largest = Window.partitionBy("rep").orderBy(F.desc("members"), "g")
     first = members.withColumn("i", F.row_number().over(largest)).where("i = 1")
     links = stored(map_arrow(_met(first, sets, ["rep", "set"]), _links_within(num, den), "a long, b long"))
-    known = connected_components(links)
-    placed = members.join(known, F.col("rep") == F.col("node"), "left").withColumn("of", F.coalesce("component", "rep"))
-    open_groups = placed.groupBy("g").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low <> high").select("g")
-    close = map_arrow(_met(placed.join(open_groups, "g"), sets, ["rep", "of", "n", "sketch"]), _close_pairs(num, den),
-                      "a long, b long, largest long").distinct()
-    pairs = close.select(F.xxhash64("a", "b").alias("g"), F.lit(2).alias("members"), "largest", F.explode(F.array("a", "b")).alias("rep"))
-    more = map_arrow(_met(pairs, sets, ["rep", "set"]), _links_within(num, den), "a long, b long")
-    found = connected_components(links.union(more))
+    for closest_only in (True, False):
+        known = connected_components(links)
+        placed = members.join(known, F.col("rep") == F.col("node"), "left").withColumn("of", F.coalesce("component", "rep"))
+        open_groups = placed.groupBy("g").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low <> high").select("g")
+        close = map_arrow(_met(placed.join(open_groups, "g"), sets, ["rep", "of", "n", "sketch"]),
+                          _close_pairs(num, den, closest_only), "a long, b long, largest long").distinct()
+        pairs = close.select(F.xxhash64("a", "b").alias("g"), F.lit(2).alias("members"), "largest", F.explode(F.array("a", "b")).alias("rep"))
+        more = map_arrow(_met(pairs, sets, ["rep", "set"]), _links_within(num, den), "a long, b long")
+        links = stored(links.union(more))
+    found = connected_components(links)
     return (sketched.select("id", "n", "mark").join(reps, "mark", "left")
             .join(found, F.col("rep") == F.col("node"), "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),

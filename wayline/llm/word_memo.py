@@ -8,7 +8,7 @@ import numpy as np
 
 from wayline.llm.words import span_hashes
 
-KEPT_PIECES = 4_000_000
+KEPT_PIECES = 1_500_000
 
 
 def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
