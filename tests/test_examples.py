@@ -291,3 +291,25 @@ def test_local_time_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == "2020-01-15 21:30:00"
+
+
+def test_leg_duration_does_not_depend_on_the_session_time_zone(spark):
+    from wayline.functions.routes import duration_seconds
+
+    df = spark.createDataFrame([("2020-03-08 01:55:00", "2020-03-08 02:05:00"), ("2020-03-08 02:55:00", "2020-03-08 03:05:00"),
+                                ("2020-03-08 23:59:00", "2020-03-09 00:01:00"), ("2020-03-08 10:00:01", "2020-03-08 10:00:00")], "a string, b string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for z in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", z)
+            assert [r[0] for r in df.select(duration_seconds(df.a, df.b)).collect()] == [600, 600, 120, -1]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_weights_may_stand_between_any_white_space(spark):
+    from wayline.operators.trips import clean_weights
+
+    rows = [("a", "\t42.5\n", "20200301"), ("b", " 3 ", "20200301"), ("c", "4 2", "20200301")]
+    got = clean_weights(spark.createDataFrame(rows, "agentId string, weight string, file_date string")).collect()
+    assert sorted((r.agentId, r.weight) for r in got) == [("a", 42), ("b", 3)]

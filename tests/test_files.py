@@ -133,6 +133,31 @@ def test_backfill_restart(spark, root, scratch):
     assert spark_rows(got) == spark_rows(exp)
 
 
+def test_backfill_picks_up_late_days_and_empties_rerun_days(spark, root, scratch):
+    trips = table(spark, root, "trips").where("file_date <= '20200303'")
+    weights = table(spark, root, "agent_weights").select("agentId", "weight", "file_date").where("file_date <= '20200303'")
+    table(spark, root, "geo_hierarchy").write.parquet(f"{scratch}/h")
+    args = (spark, f"{scratch}/trips", f"{scratch}/weights", f"{scratch}/h", "20200301", "20200303", f"{scratch}/out")
+
+    def days():
+        return sorted(r.file_date for r in RN.read_backfill(spark, f"{scratch}/out").select("file_date").distinct().collect())
+
+    _layout(trips.where("file_date <> '20200302'"), f"{scratch}/trips")
+    _layout(weights.where("file_date <> '20200303'"), f"{scratch}/weights", "csv")
+    RN.run_trip_period_backfill(*args)
+    assert days() == ["20200301"]
+    trips.where("file_date = '20200302'").drop("file_date").write.parquet(f"{scratch}/trips/20200302")
+    weights.where("file_date = '20200303'").drop("file_date").write.csv(f"{scratch}/weights/20200303")
+    assert RN.run_trip_period_backfill(*args) == ["20200302", "20200303"]
+    assert days() == ["20200301", "20200302", "20200303"]
+    # another state's trips take the place of all earlier rows of the day, also if there are none
+    RN.run_trip_period_backfill(spark, f"{scratch}/trips", f"{scratch}/weights", f"{scratch}/h", "20200302", "20200302",
+                                f"{scratch}/out", state="6", rerun=True)
+    only = J.weighted_trips(trips, table(spark, root, "agent_weights"), table(spark, root, "geo_hierarchy"), state="6")
+    got = RN.read_backfill(spark, f"{scratch}/out").where("file_date = '20200302'")
+    assert spark_rows(got) == spark_rows(only.where("file_date = '20200302'"))
+
+
 def test_cell_and_boundary_readers(spark, scratch):
     from wayline.schemas import CELL_FIELDS
 

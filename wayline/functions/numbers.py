@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Special floating-point words that a number field may hold.
 SPECIAL_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)$"
+WHITE_SPACE = " \t\n\r\v\f"
+
+
+def trimmed(text: Column) -> Column:
+    """Text without white space of any kind around it."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def parse_decimal(text: Column, allow_special: bool = True) -> Column:
@@ -20,7 +26,7 @@ def parse_decimal(text: Column, allow_special: bool = True) -> Column:
     without it they give NULL.  Text such as ``-``, ``12,5`` or ``n/a`` is
     NULL.
     """
-    t = F.trim(text)
+    t = trimmed(text)
     ok = t.rlike(DECIMAL_PATTERN)
     if allow_special:
         ok = ok | t.rlike(SPECIAL_PATTERN)

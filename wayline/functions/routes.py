@@ -52,8 +52,18 @@ def strict_datetime(text: Column) -> Column:
 
 
 def duration_seconds(start_text: Column, end_text: Column) -> Column:
-    """Whole seconds from start to end by the strict parser; may be 0 or negative."""
-    return F.timestamp_diff("SECOND", strict_datetime(start_text), strict_datetime(end_text))
+    """Whole seconds from start to end by the strict parser; may be 0 or negative.
+
+    Counted from days and times of day, so that the session's time zone and
+    its clock changes have no part in it.
+    """
+    start, end = strict_datetime(start_text), strict_datetime(end_text)
+
+    def second_of_day(t: Column) -> Column:
+        return F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+    days = F.date_diff(end.cast("date"), start.cast("date")).cast("long")
+    return days * 86400 + second_of_day(end) - second_of_day(start)
 
 
 def segment_fields(route: Column) -> Column:

@@ -28,7 +28,7 @@ def expand_by_weight(df: DataFrame, weight: str = "w", id_col: str = "agent_id")
 
 
 def _fraction(p: float) -> tuple[int, int]:
-    f = Fraction(str(p)).limit_denominator(10 ** 6)
+    f = Fraction(str(p))
     if not 0 < f <= 1:
         raise ValueError(f"quantile level must lie in (0, 1], got {p}")
     return f.numerator, f.denominator

@@ -11,6 +11,7 @@ column, which is read back from the directory name.
 from __future__ import annotations
 
 import datetime
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,10 @@ from wayline.plans import jobs as J
 from wayline.sources import files as IO
 
 
+#: The valid run of each finished day is that of the highest turn.
+LEDGER_SCHEMA = "day string, run string, turn long"
+
+
 def _days(first: str, last: str) -> list[str]:
     a = datetime.datetime.strptime(IO.validate_day(first), "%Y%m%d")
     b = datetime.datetime.strptime(IO.validate_day(last), "%Y%m%d")
@@ -30,11 +35,12 @@ def _days(first: str, last: str) -> list[str]:
 
 
 def _has_files(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists and can be listed as a Parquet dataset."""
+    """Whether ``path`` holds files. Any fault other than a missing path is raised."""
     try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
+        return bool(spark.read.text(path).inputFiles())
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -169,39 +175,38 @@ def run_trip_period_backfill(spark: SparkSession, trips_root: str, weights_root:
     """The daily weighted-trip job for every day from ``first_day`` to ``last_day``.
 
     Days run in groups of ``days_per_job`` per Spark job; the job groups
-    within each day, so the rows equal those of separate daily runs.  Each
-    day is stored as its own partition ``<out_root>/file_date=<D>/`` with
-    dynamic partition overwrite; after a group commits, its days are
-    appended to the ledger ``<out_root>/_finished``.  A restarted run skips
-    the days in the ledger; a group stopped part way is not in it and is
-    rerun, replacing any partial partitions.  ``rerun=True`` recomputes
-    finished days too.  Days without trip files contribute nothing.
-    Returns the days computed.
+    within each day, so the rows equal those of separate daily runs. Each
+    group is stored in a folder of its own, ``<out_root>/run=<id>``. Then the
+    ledger ``<out_root>/_finished`` names this run as the valid one of its
+    days, so a run that stops part way leaves the earlier rows in force, and a
+    rerun without rows empties its days.
+
+    A restarted run skips the days in the ledger; ``rerun=True`` computes them
+    anew. A day is finished only once both its trip and its weight files were
+    there, so days that arrive late are picked up by a later run. Returns the
+    days that were due.
     """
     IO.validate_state(state)
-    ledger = out_root.rstrip("/") + "/_finished"
-    days = _days(first_day, last_day)
-    finished = set()
-    if not rerun and _has_files(spark, ledger):
-        finished = {r[0] for r in spark.read.parquet(ledger).collect()}
-    todo = [d for d in days if d not in finished]
+    ledger = f"{out_root.rstrip('/')}/_finished"
+    known = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).collect() if _has_files(spark, ledger) else []
+    turn = 1 + max((r.turn for r in known), default=0)
+    finished = set() if rerun else {r.day for r in known}
+    todo = [d for d in _days(first_day, last_day) if d not in finished]
+    there = [d for d in todo if all(_has_files(spark, IO.days_glob(root, [d])) for root in (trips_root, weights_root))]
     hierarchy = spark.read.parquet(hierarchy_path)
-    for i in range(0, len(todo), days_per_job):
-        group = todo[i:i + days_per_job]
-        if _has_files(spark, IO.days_glob(trips_root, group)):
-            trips = IO.read_period(spark, trips_root, group)
-            try:
-                weights = IO.read_weights(spark, weights_root, group)
-            except AnalysisException:
-                weights = None
-            if weights is not None:
-                IO.write_days(J.weighted_trips(trips, weights, hierarchy, state=state), out_root)
-        spark.createDataFrame([(d,) for d in group], "day string").write.mode("append").parquet(ledger)
+    for i in range(0, len(there), days_per_job):
+        group, run = there[i:i + days_per_job], f"r{uuid.uuid4().hex}"
+        trips, weights = IO.read_period(spark, trips_root, group), IO.read_weights(spark, weights_root, group)
+        IO.write_days(J.weighted_trips(trips, weights, hierarchy, state=state), f"{out_root.rstrip('/')}/run={run}")
+        spark.createDataFrame([(d, run, turn) for d in group], LEDGER_SCHEMA).write.mode("append").parquet(ledger)
     return todo
 
 
 def read_backfill(spark: SparkSession, out_root: str) -> DataFrame:
-    """The stored backfill: every finished day's rows with ``file_date`` as text."""
-    df = (spark.read.option("basePath", out_root).option("recursiveFileLookup", "false")
-          .parquet(out_root.rstrip("/") + "/file_date=*"))
-    return df.select(*WEIGHTED_TRIP_COLUMNS, F.col("file_date").cast("string").alias("file_date"))
+    """The stored backfill: each finished day's rows of its valid run, with ``file_date`` as text."""
+    root = out_root.rstrip("/")
+    valid = (spark.read.schema(LEDGER_SCHEMA).parquet(f"{root}/_finished")
+             .groupBy(F.col("day").alias("file_date")).agg(F.max_by("run", "turn").alias("run")))
+    stored = spark.read.option("basePath", root).parquet(f"{root}/run=*/file_date=*")
+    return (stored.withColumns({"file_date": F.col("file_date").cast("string"), "run": F.col("run").cast("string")})
+            .join(valid, ["file_date", "run"]).select(*WEIGHTED_TRIP_COLUMNS, "file_date"))

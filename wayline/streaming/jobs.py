@@ -73,13 +73,13 @@ def _stage_batch(batch: DataFrame, stage_root: str, batch_id: int) -> None:
 def _staged_days(spark: SparkSession, batch: DataFrame, stage_root: str, batch_id: int) -> DataFrame:
     """All staged rows, up to this batch, of the days this batch touched.
 
-    The days are a partition column of the staging table, so the semi join
-    lets Spark prune the scan to those days' folders.
+    The days are a partition column of the staging table. A batch has few of
+    them, and named in the filter they limit the scan to their folders.
     """
     schema = StructType(batch.schema.fields + [StructField("batch_id", LongType())])
     staged = spark.read.schema(schema).parquet(stage_root).where(F.col("batch_id") <= batch_id)
-    touched = batch.select("file_date").distinct()
-    return staged.join(touched, "file_date", "left_semi").select(*batch.columns)
+    days = [r.file_date for r in batch.select("file_date").distinct().collect()]
+    return staged.where(F.col("file_date").isin(days)).select(*batch.columns)
 
 
 def multimodal_legs_stream(spark: SparkSession, trips_root: str, trip_schema: StructType,
