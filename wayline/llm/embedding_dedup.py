@@ -79,8 +79,7 @@ def _visits(dims: int, books: tuple[np.ndarray, np.ndarray], reach: float):
                 visited.append(np.concatenate(([own[i]], cells[cells != own[i]])))
             ends = np.cumsum([0, *map(len, visited)])
             yield pa.record_batch({
-                "rep": batch.column("rep"), "copies": batch.column("copies"),
-                "vector": pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), dims).cast(pa.list_(pa.float64())),
+                "rep": batch.column("rep"), "copies": batch.column("copies"), "vector": batch.column("vector"),
                 "own": pa.array(own, pa.int64()),
                 "visits": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(visited), pa.int64())),
             })
@@ -99,11 +98,13 @@ def _compare(dims: int, least: float):
             lies = np.asarray(group.column("lies"))
             rep, copies = np.asarray(group.column("rep")), np.asarray(group.column("copies"))
             own, cell = np.asarray(group.column("own")), group.column("cell")[0].as_py()
-            x = matrix(group.column("vector"), dims)
+            x = _unit(matrix(group.column("vector"), dims))
             members, visitors = np.flatnonzero(lies), np.flatnonzero(~lies)
             if not len(members) or not len(visitors):
                 continue
-            visits = group.column("visits")
+            visits = group.column("visits").combine_chunks().take(pa.array(members))
+            visited, of = np.asarray(visits.flatten()), np.repeat(np.arange(len(members)), np.diff(np.asarray(visits.offsets)))
+            blind: dict[int, np.ndarray] = {}  # for a cell, which members do not visit it
             root = np.arange(len(members))
             links = np.zeros(len(rep), dtype=np.int64)
             edges = []
@@ -115,9 +116,10 @@ def _compare(dims: int, least: float):
                     others = hit[rep[members[hit]] != rep[v]]
                     links[v] += copies[members[others]].sum()
                     if own[v] != cell:
-                        for m in members[others]:
-                            if own[v] not in visits[int(m)].as_py():
-                                links[m] += copies[v]
+                        if own[v] not in blind:
+                            blind[own[v]] = np.ones(len(members), dtype=bool)
+                            blind[own[v]][of[visited == own[v]]] = False
+                        links[members[others[blind[own[v]][others]]]] += copies[v]
                     roots, one = np.unique(root[hit], return_index=True)
                     edges += [(rep[v], rep[members[hit[k]]]) for k in one]
                     if len(roots) > 1:
@@ -133,8 +135,8 @@ def _compare(dims: int, least: float):
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                           cosine: float = 0.95, recall: float = 0.9999, sample_rows: int = 20_000,
-                           cell_rows: int = 64) -> DataFrame:
+                           cosine: float = 0.95, recall: float = 0.99, sample_rows: int = 20_000,
+                           cell_rows: int = 1024) -> DataFrame:
     """Link vectors whose cosine is at least ``cosine`` and group them.
 
     Returns for each row ``id_col``, ``n_links`` (other vectors linked
@@ -143,9 +145,11 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
 
     The codebooks are fitted on at most ``sample_rows`` vectors, in hash
     order; every vector is indexed. ``cell_rows`` is the wanted mean number of
-    vectors in a cell. ``recall`` is the share of a vector's links that its
-    visits should reach if differences between near vectors point anywhere
-    alike. No pair below ``cosine`` is ever linked.
+    vectors in a cell: fewer and larger cells mean fewer visits, each of which
+    sends a vector, for more comparisons. ``recall`` is the share of a vector's
+    links that its visits should reach if differences between near vectors
+    point anywhere alike; a pair is missed only if neither side reaches the
+    other. No pair below ``cosine`` is ever linked.
 
     * Equal vectors are indexed once and counted by their number of copies.
     * NULL vectors, zero vectors and those with NULL or non-finite components
@@ -154,7 +158,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     * Other columns are not read. An empty table gives an empty result.
     """
     v = F.col("vector")
-    rows = (vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    kind = "array<float>" if vectors.select(vector_col).dtypes[0][1] == "array<float>" else "array<double>"
+    rows = (vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(kind).alias("vector"))
             .select("id", F.when(is_finite("vector") & F.exists(v, lambda x: x != 0), v).alias("vector"))
             .withColumns({"h": F.xxhash64("vector"), "g": F.xxhash64(F.lit(1), "vector")}))
     classes = stored(rows.where("vector is not null").groupBy("h", "g")
@@ -168,7 +173,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     reach = -2 * math.log(1 - recall) * (2 - 2 * cosine) / dims
 
     visits = stored(map_arrow(classes.select("rep", "copies", "vector"), _visits(dims, books, reach),
-                              "rep long, copies long, vector array<double>, own long, visits array<long>"))
+                              f"rep long, copies long, vector {kind}, own long, visits array<long>"))
     # A full cell is dealt into blocks of its vectors and of its visitors, and each two blocks meet.
     sizes = (visits.select("own", F.explode("visits").alias("cell")).groupBy("cell")
              .agg(F.expr(f"1 + count_if(own = cell) div {BLOCK_ROWS}").alias("blocks"),
