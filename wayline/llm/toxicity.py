@@ -29,6 +29,10 @@ LEXICON = ("clown", "disgusting", "dumb", "filthy", "idiot", "loser", "moron", "
 #: A pattern needs this much evidence to count, so that none of the many patterns of a small sample passes by chance.
 LEAST_EVIDENCE = 22.0
 
+#: So many times as often must a pattern occur among toxic texts as among clean ones. Starts of words that both use
+#: have much evidence in a large sample, but say little about a single text.
+LEAST_RATIO = 20
+
 _BUCKET_BITS = 22
 _STARTS = (4, 5, 6)
 _NOT_LETTERS = np.ones(256, dtype=bool)
@@ -133,6 +137,7 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, label_col: str = "toxic"
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     size = {r.label: r.n for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     told = (counted.where(_evidence(size.get(1, 0), size.get(0, 0)) > LEAST_EVIDENCE)
+            .where(F.col("toxic") * size.get(0, 0) >= F.col("clean") * size.get(1, 0) * LEAST_RATIO)
             .orderBy(F.desc(_evidence(size.get(1, 0), size.get(0, 0))), "pattern").limit(patterns)
             .select("pattern").toPandas().pattern.to_numpy(np.int64))
     listed = np.array([next(_patterns(pa.array([word])))[1][0] for word in lexicon], dtype=np.int64)
