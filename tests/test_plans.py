@@ -32,6 +32,17 @@ def test_spatial_join_is_equi_join(spark, root):
     assert "SortMergeJoin" in p or "BroadcastHashJoin" in p or "ShuffledHashJoin" in p
 
 
+def test_a_cover_above_the_threshold_is_not_broadcast(spark, root):
+    """The boundary file is far smaller than its cover, whose size decides."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for threshold, joined in (("100MB", "BroadcastHashJoin"), ("1MB", "SortMergeJoin")):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            assert joined in plan(catalog.point_in_zone_left(spark, root)).split("InMemoryTableScan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_stay_statistics_do_not_repeat_rows(spark, root):
     p = plan(catalog.home_stay_stats(spark, root))
     assert "Generate" not in p and "Expand" not in p

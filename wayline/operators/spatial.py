@@ -13,10 +13,12 @@ resolved once, while building the cover, as wholly inside (kept, with no
 edges to test) or wholly outside (dropped).  Extra edges never change a
 result, so bounds are widened by a small margin against rounding.
 
-The cover depends only on the zones, not on the points.  Spark broadcasts
-it when its measured size is below the broadcast threshold; otherwise both
-sides shuffle on the cell and adaptive execution splits cells that hold
-unusually many points.
+The cover depends only on the zones, not on the points.  :func:`zone_layer`
+caches it, and reading its grid levels fills the cache, so Spark plans the
+join by the cover's true size instead of a guess from the boundary file: it
+broadcasts a cover below the broadcast threshold; otherwise both sides
+shuffle on the cell and adaptive execution splits cells that hold unusually
+many points.
 """
 
 from __future__ import annotations
@@ -62,9 +64,6 @@ def boundary_summary(zones: DataFrame, wkt_col: str, keep: list[str]) -> DataFra
         area.alias("area"))
 
 
-MAX_LEVEL = 20
-
-
 def cell_width(level: Column, cell_size: float) -> Column:
     """Width of a grid cell at ``level``: ``cell_size * 2**level`` (the same expression on both sides)."""
     return F.lit(float(cell_size)) * F.pow(F.lit(2.0), level.cast("double"))
@@ -76,18 +75,11 @@ DEFAULT_MAX_CELLS = 64
 def zone_level(cell_size: float, max_cells: int = DEFAULT_MAX_CELLS) -> Column:
     """Finest grid level at which a zone's bounding box spans at most ``max_cells`` cells per axis."""
     extent = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
-    return F.least(F.lit(MAX_LEVEL), F.greatest(
-        F.lit(0), F.ceil(F.log2(extent / (float(cell_size) * max_cells))))).cast("int")
-
-
-def zone_levels(prepared: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
-                max_cells: int = DEFAULT_MAX_CELLS) -> list[int]:
-    """The grid levels the zones of a prepared boundary table will use (a few small integers)."""
-    return sorted(r[0] for r in prepared.select(zone_level(cell_size, max_cells).alias("_lv")).distinct().collect())
+    return F.greatest(F.lit(0), F.ceil(F.log2(extent / (float(cell_size) * max_cells)))).cast("int")
 
 
 def grid_cover(prepared: DataFrame, keep: list[str], cell_size: float = DEFAULT_CELL_SIZE,
-               max_cells: int = DEFAULT_MAX_CELLS, parallelism: int | None = None) -> DataFrame:
+               max_cells: int = DEFAULT_MAX_CELLS) -> DataFrame:
     """One row per zone and grid cell its bounding box covers, except cells wholly outside.
 
     Grids are nested: level L has cells ``cell_size * 2**L`` wide.  Each
@@ -96,12 +88,8 @@ def grid_cover(prepared: DataFrame, keep: list[str], cell_size: float = DEFAULT_
     cover rows instead of growing with its area.  Columns: ``keep``,
     ``_lv`` (level), ``_gx``, ``_gy`` (cell indices at that level), ``_full``
     (cell wholly inside, no test needed) and ``_edges`` (edges to test,
-    NULL when full).  ``parallelism`` spreads the zones over that many
-    tasks before cutting them into cells (boundary files are often one
-    file, hence one task).
+    NULL when full).
     """
-    if parallelism:
-        prepared = prepared.repartition(parallelism)
     z = prepared.withColumn("_lv", zone_level(cell_size, max_cells)).withColumn("_c", cell_width(F.col("_lv"), cell_size))
     c = F.col("_c")
     eps = c * 1e-6
@@ -134,7 +122,7 @@ COVER_COLUMNS = ("_lv", "_gx", "_gy", "_full", "_edges")
 
 
 def cover_levels(cover: DataFrame) -> list[int]:
-    """The grid levels a cover uses (at most MAX_LEVEL + 1 small integers)."""
+    """The grid levels a cover uses (a few small integers); fills the cache of a cached cover."""
     return sorted(r[0] for r in cover.select("_lv").distinct().collect())
 
 
@@ -180,51 +168,24 @@ def point_in_zone_join(points: DataFrame, cover: DataFrame, x: Column, y: Column
     cond = ((F.col(lv) == F.col("_z_lv")) & (F.col(gx) == F.col("_z_gx"))
             & (F.col(gy) == F.col("_z_gy")) & (F.col("_z_full") | test))
     if how == "left" and len(levels) > 1:
-        return _left_over_levels(points, cover, x, y, include_boundary, cell_size, prefix, levels)
+        return _left_by_coordinates(points, cover, x, y, include_boundary, cell_size, prefix, levels)
     out = pts.join(cv, cond, how)
     return out.drop(lv, gx, gy, px, py, *[f"_z{c}" for c in COVER_COLUMNS])
 
 
-def _left_over_levels(points: DataFrame, cover: DataFrame, x: Column, y: Column, include_boundary: bool,
-                      cell_size: float, prefix: str, levels: list[int]) -> DataFrame:
+def _left_by_coordinates(points: DataFrame, cover: DataFrame, x: Column, y: Column, include_boundary: bool,
+                         cell_size: float, prefix: str, levels: list[int]) -> DataFrame:
     """Left spatial join when the cover uses several grid levels.
 
-    Probing every level with a left join would add a NULL row for each
-    level that found nothing.  Instead the cover is gathered into one row
-    per cell (the zones overlapping one cell, a handful), each level is
-    attached by a left join on a unique cell key, which never multiplies
-    rows, and the exact test filters the gathered zones.  A point then gives
-    one row per zone holding it, or one row of NULLs.
+    A left join that probes every level would add a NULL row for each level
+    that found nothing.  Instead the distinct coordinates are matched by the
+    inner join, and the points take their matches by one left join.
     """
-    zone_cols = [c for c in cover.columns if c not in COVER_COLUMNS]
-    px, py = f"{prefix}_x", f"{prefix}_y"
-    out = points.withColumns({px: x, py: y})
-    X, Y = F.col(px), F.col(py)
-    cells = cover.groupBy("_lv", "_gx", "_gy").agg(
-        F.collect_list(F.struct(*zone_cols, "_full", "_edges")).alias("_zones"))
-    gathered = []
-    for v in levels:
-        width = cell_width(F.lit(v), cell_size)
-        k = f"{prefix}_{v}"
-        probe = cells.where(F.col("_lv") == v).select(
-            F.col("_gx").alias(f"{k}_cgx"), F.col("_gy").alias(f"{k}_cgy"), F.col("_zones").alias(f"{k}_z"))
-        out = out.withColumns({f"{k}_gx": F.when(G.valid_coordinate(X), F.floor(X / width)),
-                               f"{k}_gy": F.when(G.valid_coordinate(Y), F.floor(Y / width))})
-        out = out.join(probe, (F.col(f"{k}_gx") == F.col(f"{k}_cgx")) & (F.col(f"{k}_gy") == F.col(f"{k}_cgy")),
-                       "left").drop(f"{k}_gx", f"{k}_gy", f"{k}_cgx", f"{k}_cgy")
-        gathered.append(F.coalesce(F.col(f"{k}_z"), F.array()))
-
-    def holds(z):
-        e = z["_edges"]
-        if include_boundary:
-            t = G.odd_crossings(e, X, Y) | G.touches_boundary(e, X, Y)
-        else:
-            t = G.odd_crossings(e, X, Y) & ~G.touches_boundary(e, X, Y)
-        return z["_full"] | t
-
-    matched = F.filter(F.concat(*gathered), holds)
-    out = out.select(*points.columns, F.explode_outer(matched).alias(f"{prefix}_m"))
-    return out.select(*points.columns, *[F.col(f"{prefix}_m")[c].alias(c) for c in zone_cols])
+    px, py, fx, fy = f"{prefix}_x", f"{prefix}_y", f"{prefix}_fx", f"{prefix}_fy"
+    places = points.select(x.alias(fx), y.alias(fy)).distinct()
+    found = point_in_zone_join(places, cover, F.col(fx), F.col(fy), "inner", include_boundary, cell_size, f"{prefix}_in", levels)
+    same = (F.col(px) == F.col(fx)) & (F.col(py) == F.col(fy))
+    return points.withColumns({px: x, py: y}).join(found, same, "left").drop(px, py, fx, fy)
 
 
 def with_point(df: DataFrame, lon: str, lat: str, name: str) -> DataFrame:
@@ -234,16 +195,16 @@ def with_point(df: DataFrame, lon: str, lat: str, name: str) -> DataFrame:
 
 def zone_layer(zones: DataFrame, wkt_col: str, attrs: dict[str, str],
                cell_size: float = DEFAULT_CELL_SIZE, max_cells: int = DEFAULT_MAX_CELLS) -> DataFrame:
-    """A boundary table ready to join: attributes renamed by ``attrs`` (old -> new), then covered."""
+    """A boundary table ready to join: attributes renamed by ``attrs`` (old -> new), then covered.
+
+    The cover is cached for the session (memory, then disk), and a later join
+    over the same boundaries uses it again; ``unpersist`` frees it.
+    """
     renamed = zones.select(*[F.col(old).alias(new) for old, new in attrs.items()], F.col(wkt_col))
     keep = list(attrs.values())
-    return grid_cover(prepare_boundaries(renamed, wkt_col, keep), keep, cell_size, max_cells)
-
-
-def layer_levels(zones: DataFrame, wkt_col: str, cell_size: float = DEFAULT_CELL_SIZE,
-                 max_cells: int = DEFAULT_MAX_CELLS) -> list[int]:
-    """Grid levels of a boundary table, from the bounding boxes alone (no cover is built)."""
-    return zone_levels(prepare_boundaries(zones.select(wkt_col), wkt_col, []), cell_size, max_cells)
+    tasks = zones.sparkSession.sparkContext.defaultParallelism
+    spread = renamed.repartition(tasks)  # a boundary file is often one file, hence one task
+    return grid_cover(prepare_boundaries(spread, wkt_col, keep), keep, cell_size, max_cells).persist()
 
 
 def assign_od_zones(legs: DataFrame, cover: DataFrame, origin_attrs: dict[str, str],
@@ -267,13 +228,13 @@ def assign_od_zones(legs: DataFrame, cover: DataFrame, origin_attrs: dict[str, s
 
 
 def assign_layers(points: DataFrame, x: Column, y: Column,
-                  layers: list[tuple[DataFrame, list[int]]], cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+                  layers: list[DataFrame], cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
     """Inner spatial joins over independent layers in turn: a point outside any layer is dropped.
 
-    ``layers`` holds (cover, levels) pairs; one output row per point and
-    combination of matching zones.
+    ``layers`` holds their covers; one output row per point and combination
+    of matching zones.
     """
     out = points
-    for i, (cover, levels) in enumerate(layers):
-        out = point_in_zone_join(out, cover, x, y, "inner", cell_size=cell_size, prefix=f"_l{i}", levels=levels)
+    for i, cover in enumerate(layers):
+        out = point_in_zone_join(out, cover, x, y, "inner", cell_size=cell_size, prefix=f"_l{i}")
     return out

@@ -188,9 +188,8 @@ def leg_zones(points: DataFrame, zones: DataFrame, levels: list[str],
               cell_size: float = S.DEFAULT_CELL_SIZE) -> DataFrame:
     """Each leg with the zones holding its start and end (strict interior), unmatched ends NULL."""
     cover = leg_zone_cover(zones, levels, cell_size)
-    grid = S.layer_levels(zones, "geom", cell_size)
     out = S.assign_od_zones(points, cover, {f"_zone_{lv}": f"origin_{lv}" for lv in levels},
-                            {f"_zone_{lv}": f"destination_{lv}" for lv in levels}, cell_size=cell_size, levels=grid)
+                            {f"_zone_{lv}": f"destination_{lv}" for lv in levels}, cell_size=cell_size)
     return out.select("month", *LEG_POINT_COLUMNS[:-2],
                       *[f"origin_{lv}" for lv in levels], *[f"destination_{lv}" for lv in levels])
 
@@ -222,7 +221,7 @@ def cell_zones(cells: DataFrame, sa1_boundaries: DataFrame, suburb_boundaries: D
     cell row, SA1 match and suburb match.
     """
     c = C.with_cgi(C.with_coordinates(_in_period(cells, day)))
-    layers = [(S.zone_layer(b, "geometry", attrs, cell_size), S.layer_levels(b, "geometry", cell_size))
+    layers = [S.zone_layer(b, "geometry", attrs, cell_size)
               for b, attrs in ((sa1_boundaries, SA1_LAYER), (suburb_boundaries, SUBURB_LAYER))]
     j = S.assign_layers(c, F.col("gda_94_longitude"), F.col("gda_94_latitude"), layers, cell_size)
     return j.select(*CELL_ZONE_COLUMNS)
