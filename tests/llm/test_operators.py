@@ -197,3 +197,25 @@ def test_empty_tables(spark, docs, tmp_path):
                toxicity.toxicity_scores(none, toxicity.toxicity_scorer(none, labels)), token_files.read_token_files(spark, f"{tmp_path}/t"),
                url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string"), [("block", "net/")])):
         assert df.count() == 0
+
+
+def test_rows_without_an_id(spark, tmp_path):
+    """Made-up rows, some without an id: none is lost, and none breaks a job."""
+    texts = [(None, _text(1, 50)), (1, _text(1, 50)), (None, _text(2, 50)), (None, _text(2, 50)), (None, None), (2, _text(3, 50))]
+    df = spark.createDataFrame([(i, t, "s") for i, t in texts], "doc_id long, text string, source string")
+    groups = ngram_join.similar_text_groups(df).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in groups) == [(0, 0), (0, 0), (0, 0), (0, 1), (1, 1), (2, 2)]
+    assert sorted(r.doc_id or 0 for r in ngram_join.keep_one_of_each_group(df).collect()) == [0, 0, 0, 1, 2]
+    assert sharding.shard_slots(df, [1.0, 1.0]).count() == source_mix.mix_sizes(df).count() == 6
+
+    vocabulary = os.environ["TOKENIZER_DIR"]
+    token_files.write_token_files(df, f"{tmp_path}/t", f"{vocabulary}/byte_bpe_50k.json")
+    read = token_files.read_token_files(spark, f"{tmp_path}/t").orderBy("start").collect()
+    assert [r.doc_id for r in read] == [None] * 4 + [1, 2]
+    assert [r.start for r in read] == [sum(r.n_tokens for r in read[:i]) for i in range(6)]
+    assert bpe_tree.encode_texts(df, f"{vocabulary}/word_bpe_49k.json").count() == 6
+
+    vectors = spark.createDataFrame([(None, [1.0, 0.5]), (None, [0.0, 2.0]), (50, [1.0, 0.5]), (51, [1.0, 0.6])], "vec_id long, embedding array<double>")
+    near = embedding_dedup.near_duplicate_vectors(vectors).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in near) == [(0, 0, 0, True)] * 2 + [(50, 1, 50, True), (51, 1, 50, False)]
+    assert [r.vec_id for r in exact_search.top_inner_products(vectors, vectors.where("vec_id = 50")).collect()] == [51]

@@ -154,13 +154,14 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     * Equal vectors are indexed once and counted by their number of copies.
     * NULL vectors, zero vectors and those with NULL or non-finite components
       link with nothing. Shorter vectors count as filled up with zeros.
-    * Rows that repeat an id count as vectors of their own.
+    * Rows that repeat an id count as vectors of their own. Rows without an id
+      link with nothing and are kept, with NULL as their component.
     * Other columns are not read. An empty table gives an empty result.
     """
     v = F.col("vector")
     kind = "array<float>" if vectors.select(vector_col).dtypes[0][1] == "array<float>" else "array<double>"
     rows = (vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(kind).alias("vector"))
-            .select("id", F.when(is_finite("vector") & F.exists(v, lambda x: x != 0), v).alias("vector"))
+            .select("id", F.when(F.col("id").isNotNull() & is_finite("vector") & F.exists(v, lambda x: x != 0), v).alias("vector"))
             .withColumns({"h": F.xxhash64("vector"), "g": F.xxhash64(F.lit(1), "vector")}))
     classes = stored(rows.where("vector is not null").groupBy("h", "g")
                      .agg(F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("vector").alias("vector")))
@@ -196,4 +197,4 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     linked = rows.where("vector is not null").select("id", "h", "g").join(known, ["h", "g"])
     alone = rows.where("vector is null").select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     return (linked.select("id", "n_links", "component_id").union(alone)
-            .select(F.col("id").alias(id_col), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept")))
+            .select(F.col("id").alias(id_col), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")))

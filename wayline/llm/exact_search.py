@@ -76,7 +76,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
 
     * A query never finds rows with its own id. With fewer than ``k`` other
       vectors it gets them all.
-    * NULL vectors and those with NULL or non-finite components take no part.
+    * Rows without an id, NULL vectors and those with NULL or non-finite components take no part.
       Shorter vectors count as filled up with zeros. Scaled components are
       held within +-2**27, beyond which a score would not fit a long.
     * A repeated query id is one query, with the least of its vectors.
@@ -84,7 +84,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
     * Other columns are not read. An empty table gives an empty result.
     """
     def numeric(df: DataFrame) -> DataFrame:
-        return df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).where(is_finite("vector"))
+        return df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")).where(F.col("id").isNotNull() & is_finite("vector"))
 
     rows = stored(numeric(vectors))
     asked = stored(numeric(queries).groupBy("id").agg(F.min("vector").alias("vector")))

@@ -215,12 +215,14 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
       keep their own id as component.
     * Equal texts link always and are joined as one set. Rows that repeat an
       id each get a row; their component is that of their own text.
+    * A row without an id links only as a copy of a text that has one; else its
+      component is NULL.
     * Other columns are not read. An empty table gives an empty result.
     """
     num, den = similarity
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketched = stored(map_arrow(rows, _sketches(k, num, den), "id long, n long, mark long, words array<long>"))
-    reps = sketched.where("mark is not null").groupBy("mark").agg(F.min("id").alias("rep"))
+    reps = sketched.where("mark is not null and id is not null").groupBy("mark").agg(F.min("id").alias("rep"))
 
     # Sets that share a word, as groups: words shared by the same sets form one group.
     by_word = Window.partitionBy("word")
@@ -275,8 +277,11 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
                            similarity: tuple[int, int] = (80, 100)) -> DataFrame:
     """``docs`` with only the text of the smallest id of each group of similar texts.
 
-    Rows that repeat an id and a text count as one. All columns stay as they are.
+    Rows that repeat an id and a text count as one, and so do rows without an id
+    that repeat a text; apart from that, rows without an id all stay. All columns
+    stay as they are.
     """
     kept = (similar_text_groups(docs, id_col, text_col, k, similarity)
             .where(F.col("component_id") == F.col(id_col)).select(id_col).distinct())
-    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col, text_col])
+    stay = docs.join(kept, id_col, "left_semi").union(docs.where(F.col(id_col).isNull()))
+    return stay.dropDuplicates([id_col, text_col])

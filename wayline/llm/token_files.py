@@ -213,7 +213,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_file: str, id_col:
     frequency table.
 
     * NULL and empty texts have the end id alone. Rows that repeat an id are
-      all written, next to each other.
+      all written, next to each other, and rows without an id come first.
     * Other columns are not read. An empty table writes no blocks.
     """
     with open(vocabulary_file, encoding="utf-8") as f:
@@ -272,4 +272,5 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id", wit
     docs = map_arrow(blocks, _read_blocks(frequencies, with_ids),
                      "part int, first long, last long, checksum long, id long, before long, n_tokens long, ids_crc32 long, ids binary")
     columns = [F.col("id").alias(id_col), (F.col("block_start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"]
-    return docs.join(starts, ["part", "first", "last", "checksum"]).select(*columns, *["ids"] * with_ids)
+    same_block = F.expr("d.part = s.part and d.first <=> s.first and d.last <=> s.last and d.checksum = s.checksum")
+    return docs.alias("d").join(starts.alias("s"), same_block).select(*columns, *["ids"] * with_ids)
