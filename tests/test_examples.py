@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wayline.functions.digests import with_digests
 from wayline.functions.timezones import local_time
 from wayline.operators import legs as L
 from wayline.operators import spatial as S
@@ -13,6 +14,7 @@ from wayline.operators import stays as ST
 from wayline.operators import trips as TR
 from wayline.operators import weighted as W
 from wayline.plans import jobs as J
+from wayline.plans import reports as RP
 
 D = "2020-01-15"
 # Route texts made up for the test, including malformed ones.
@@ -245,6 +247,34 @@ def test_weighted_quantile_lower_median(spark):
     assert (s["count"], s["total"], s["mean"]) == (4, 90.0, 22.5)
 
 
+def test_quantiles_of_a_large_group_of_distinct_values(spark):
+    """One made-up group holds nearly all rows, all values distinct, with NaN and infinity at the end."""
+    df = spark.range(20_001).selectExpr("CAST(NULL AS string) AS k", "CAST(1 + id % 3 AS int) AS w", "(id * 7919 % 20001) / 8D AS x").union(
+        spark.createDataFrame([(None, 1, float("nan")), (None, 1, float("inf")), ("b", 2, 5.0), ("c", 1, None)], "k string, w int, x double"))
+    levels = {"low": 0.0001, "mid": 0.5, "high": 0.99995, "last": 1.0}
+    got = {r.k: r for r in W.weighted_stats(df, ["k"], "x", "w", levels).collect()}
+    repeated = sorted(i * 7919 % 20001 / 8 for i in range(20_001) for _ in range(1 + i % 3)) + [float("inf"), float("nan")]
+    for name, p in list(levels.items())[:3]:
+        assert got[None][name] == repeated[-(-len(repeated) * round(p * 100_000) // 100_000) - 1]
+    assert got[None]["last"] != got[None]["last"] and got["b"]["low"] == got["b"]["last"] == 5.0 and got["c"]["mid"] is None
+
+
+def test_digests_are_equal_where_distinct_takes_values_for_equal(spark):
+    lists = [None, [], [None], [(None, None)], [("", 0.0)], [("", -0.0)], [(None, 0.0)], [("null", float("nan"))], [("null", float("nan"))],
+             [("a", 1.0), ("b", 2.0)], [("b", 2.0), ("a", 1.0)], [("a\",\"x", 1.0)], [("a", None)]]
+    df = spark.createDataFrame([(v,) for v in lists], "v array<struct<s: string, x: double>>")
+    digests = with_digests(df)
+    assert digests.dtypes == [("v", "string")] and digests.where("v is null").count() == 0
+    assert digests.distinct().count() == df.distinct().count() == len(lists) - 2
+
+
+def test_trip_duplicates_report(spark):
+    """Made-up trips: one told twice, one told again with another end."""
+    rows = [("d1", "a", 1, [0.0]), ("d1", "a", 1, [-0.0]), ("d1", "a", 2, [0.0]), ("d1", "b", 1, None), ("d1", "b", 1, []), ("d2", "a", 1, [0.0])]
+    df = spark.createDataFrame(rows, "file_date string, agentId string, endTime int, linksInfo array<double>")
+    assert {tuple(r) for r in RP.trip_duplicates_report(df).collect()} == {("d1", 5, 4, 1, 1), ("d2", 1, 1, 0, 0)}
+
+
 def _stays(spark, rows):
     return spark.createDataFrame(rows, "agent_id string, home_sa2 string, work_sa2 string, stay_dur_mins double, "
                                        "w double, distance_from_home_1000 boolean, file_date string")

@@ -110,6 +110,9 @@ def test_stay_reports(spark, root, scratch):
     back = spark.read.option("header", "true").csv(f"{scratch}/report")
     mem = J.home_stay_stats(stays, table(spark, root, "geo_hierarchy"), "202003", "1")
     assert back.count() == mem.count()
+    RN.run_home_stay_median_approx(spark, f"{scratch}/stays", f"{scratch}/hierarchy", "202003", "1", f"{scratch}/approx")
+    assert len([f for f in os.listdir(f"{scratch}/approx") if f.endswith(".csv")]) == 1
+    assert spark.read.option("header", "true").csv(f"{scratch}/approx").exceptAll(back).count() == 0 < back.count()
     RN.run_home_stay_stats_national(spark, f"{scratch}/stays", f"{scratch}/hierarchy", "202003", f"{scratch}/nat")
     states = [d for d in os.listdir(f"{scratch}/nat") if d.startswith("state=")]
     for d in states:

@@ -1,6 +1,7 @@
 """Plan checks: the physical plans use equi-joins, stay in the JVM and push work to the scan."""
 
 import os
+import re
 
 import pytest
 
@@ -63,3 +64,25 @@ def test_point_queries_do_not_read_route_text(spark, root):
     p = plan(catalog.point_in_zone_strict(spark, root))
     trips_scan = [line for line in p.split("\n") if "trips.parquet" in line and "ReadSchema" in line]
     assert trips_scan and all("routeTaken" not in line for line in trips_scan)
+
+
+def _parts(df, operator: str) -> list[str]:
+    """The details that a formatted plan gives for each ``operator``."""
+    mode = df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    return [p for p in df._jdf.queryExecution().explainString(mode).split("\n\n")
+            if f") {operator}" in p.strip().split("\n")[0]]
+
+
+def test_repeats_are_found_without_shuffling_route_text(spark, root):
+    for query in (catalog.monthly_trips, catalog.trip_duplicates_report):
+        df = query(spark, root)
+        scanned = {c for p in _parts(df, "Scan") for c in re.findall(r"linksInfo#\d+", p)}
+        moved = {c for p in _parts(df, "Exchange") for c in re.findall(r"linksInfo#\d+", p)}
+        assert scanned and moved and not scanned & moved
+    assert len(_parts(df, "Scan")) == 1
+
+
+def test_quantiles_order_no_whole_group(spark, root):
+    windows = _parts(catalog.trip_distance_by_mode(spark, root), "Window")
+    over_values = [w for w in windows if re.search(r"windowspecdefinition\([^)]*distance#\d+ ASC", w)]
+    assert over_values and all(re.search(r"windowspecdefinition\(_key#\d+, _range#\d+", w) for w in over_values)

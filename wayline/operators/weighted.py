@@ -2,19 +2,21 @@
 
 The weighted count, sum, mean and lower quantiles equal those of the rows
 repeated ``w`` times, but are computed from a weighted histogram (one row
-per group and distinct value), so rows never multiply.  The histogram is a
-partial aggregation before the shuffle; the quantile step then orders only
-the distinct values of each group, which bounds its work even when one
-group holds a large share of all rows.
+per group and distinct value), so rows never multiply.  Quantiles need the
+values of a group in order.  A group may hold a large share of all rows, so
+its values are dealt into ranges first, and each range is ordered by itself.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Ranges of about equally many distinct values into which a group is dealt.
+VALUE_RANGES = 100
+
 
 def expand_by_weight(df: DataFrame, weight: str = "w", id_col: str = "agent_id") -> DataFrame:
     """Each row repeated ``w`` times with ``dup_id`` 1..w and ``new_id = <id>_<dup_id>``.
@@ -41,6 +43,27 @@ def weighted_histogram(df: DataFrame, keys: list[str], value: str, weight: str)
                                        F.count(F.lit(1)).alias("_rows")))
 
 
+def _with_running_weight(h: DataFrame, value: str, weight: Column) -> DataFrame:
+    """Adds ``_cum``, the group's weight at or below each value, and ``_tot``, its whole weight.
+
+    ``h`` has one row per group ``_key`` and value.  The borders of the ranges
+    come from a sketch, which decides only how even they are: a range's rows
+    add to the exact weight of all ranges below it.
+    """
+    levels = F.array(*[F.lit(i / VALUE_RANGES) for i in range(1, VALUE_RANGES)])
+    borders = h.groupBy("_key").agg(F.percentile_approx(value, levels, 10 * VALUE_RANGES).alias("_borders"))
+    below = F.size(F.filter(F.coalesce("_borders", F.array()), lambda b: b < F.col(value)))
+    dealt = h.join(borders, "_key").withColumn("_range", below).drop("_borders")
+    ranges = Window.partitionBy("_key")
+    before = ranges.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = (dealt.groupBy("_key", "_range").agg(F.sum(weight).alias("_in"))
+            .select("_key", "_range", F.coalesce(F.sum("_in").over(before), F.lit(0)).alias("_before"),
+                    F.sum("_in").over(ranges).alias("_tot")))
+    running = (Window.partitionBy("_key", "_range").orderBy(F.col(value).asc_nulls_first())
+               .rowsBetween(Window.unboundedPreceding, 0))
+    return dealt.join(sums, ["_key", "_range"]).withColumn("_cum", F.col("_before") + F.sum(weight).over(running))
+
+
 def weighted_stats(df: DataFrame, keys: list[str], value: str, weight: str,
                    quantiles: dict[str, float] | None = None, count_name: str = "unique_agents",
                    total_name: str = "total", mean_name: str = "mean",
@@ -54,14 +77,13 @@ def weighted_stats(df: DataFrame, keys: list[str], value: str, weight: str,
     ``rows_name``, the number of input rows of each group is added.
     """
     quantiles = quantiles or {}
-    h = weighted_histogram(df, keys, value, weight)
+    # As a struct, keys with NULLs are equal in joins too.
+    h = weighted_histogram(df, keys, value, weight).select(F.struct(*keys).alias("_key"), value, "_w", "_rows")
     v, w = F.col(value), F.col("_w")
     wv = F.when(v.isNotNull(), w)
-    part = Window.partitionBy(*keys)
     cols = {}
     if quantiles:
-        running = part.orderBy(F.col(value).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-        h = h.withColumns({"_cum": F.sum(wv).over(running), "_tot": F.sum(wv).over(part)})
+        h = _with_running_weight(h, value, wv)
         for name, p in quantiles.items():
             num, den = _fraction(p)
             reached = v.isNotNull() & (F.col("_cum") * den >= F.col("_tot") * num)
@@ -70,9 +92,10 @@ def weighted_stats(df: DataFrame, keys: list[str], value: str, weight: str,
     agg = [F.sum(w).cast("long").alias(count_name), total.alias(total_name),
            F.try_divide(total, F.sum(wv)).alias(mean_name)]
     agg += [c.alias(n) for n, c in cols.items()]
+    names = [count_name, total_name, mean_name, *cols, rows_name]
     if rows_name:
         agg.append(F.sum("_rows").alias(rows_name))
-    return h.groupBy(*keys).agg(*agg)
+    return h.groupBy("_key").agg(*agg).select("_key.*", *[c for c in names if c])
 
 
 def weighted_quantiles(df: DataFrame, keys: list[str], value: str, weight: str,

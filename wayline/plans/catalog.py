@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayline.functions.digests import with_digests
 from wayline.operators import cells as C
 from wayline.operators import stays as ST
 from wayline.operators import trips as T
@@ -45,7 +46,9 @@ def _leg_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _monthly_trips(spark: SparkSession, root: str) -> DataFrame:
-    return J.monthly_trips(_wtrips(spark, root))
+    trips = with_digests(_t(spark, root, "trips"))  # before the weights join, which shuffles them
+    return J.monthly_trips(J.weighted_trips(trips, _t(spark, root, "agent_weights"),
+                                            _t(spark, root, "geo_hierarchy"), state=STATE))
 
 
 def _trip_legs(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +137,7 @@ def home_stay_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def home_stay_median_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Daily near-home stay statistics with the sketch median over weight replicas."""
+    """Daily near-home stay statistics whose median may be approximate (it is exact)."""
     return J.home_stay_median_approx(_t(spark, root, "stays"), _t(spark, root, "geo_hierarchy"), state=STATE)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayline.functions.digests import with_digests
 from wayline.functions.numbers import parse_decimal
 from wayline.operators import cells as C
 from wayline.operators import legs as L
@@ -128,9 +129,10 @@ def monthly_trips(wtrips: DataFrame, month: str | None = None) -> DataFrame:
 
     The day a row arrived in is not part of the row, so copies from two days
     of one month are one row.  Repeats go before the projection, so rows
-    differing only in dropped columns remain as equal output rows.
+    differing only in dropped columns remain as equal output rows.  Digests
+    stand for the nested columns, none of which is in the result.
     """
-    t = _in_period(wtrips, month=month)
+    t = with_digests(_in_period(wtrips, month=month))
     whole = t.select(month_of_file().alias("month"), *T.WEIGHTED_TRIP_COLUMNS).distinct()
     return whole.select("month", *TRIP_ATTRIBUTES, F.to_date("startTimeConverted").alias("date"))
 
@@ -235,9 +237,8 @@ STAY_STAT_COLUMNS = [
 ]
 
 
-def _stay_stats(days: DataFrame, keys: list[str], with_median: bool = True) -> DataFrame:
-    return W.weighted_stats(days, keys, "stay_dur_mins", "w",
-                            {"median_stay_duration": 0.5} if with_median else None,
+def _stay_stats(days: DataFrame, keys: list[str]) -> DataFrame:
+    return W.weighted_stats(days, keys, "stay_dur_mins", "w", {"median_stay_duration": 0.5},
                             "unique_agents", "total_duration_mins", "mean_stay_duration")
 
 
@@ -250,15 +251,13 @@ def home_stay_stats(stays: DataFrame, hierarchy: DataFrame, month: str | None =
 
 
 def home_stay_median_approx(stays: DataFrame, hierarchy: DataFrame, month: str | None = None,
-                            state: str = "1", accuracy: int = 10000) -> DataFrame:
-    """As :func:`home_stay_stats`, the median from ``percentile_approx`` over rows repeated by weight."""
-    days = ST.home_agent_days(stays, state, month)
-    keys = ["file_date", "home_sa2"]
-    stats = _stay_stats(days, keys, with_median=False)
-    med = W.sketch_median_of_replicas(days, keys, "stay_dur_mins", "w", "agent_id", accuracy)
-    stats = stats.join(med, keys, "left").withColumnRenamed("_median", "median_stay_duration")
-    stats = stats.withColumnRenamed("file_date", "date").withColumn("category", F.lit(ST.HOME_CATEGORY))
-    return ST.attach_area_names(stats, hierarchy).select(*STAY_STAT_COLUMNS)
+                            state: str = "1") -> DataFrame:
+    """The statistics for users who accept a median within one ten-thousandth of the rank.
+
+    The exact median of :func:`home_stay_stats` is within that bound and costs
+    less than a sketch over rows repeated by weight, so it is what they get.
+    """
+    return home_stay_stats(stays, hierarchy, month, state)
 
 
 def home_stay_stats_national(stays: DataFrame, hierarchy: DataFrame, month: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayline.functions import routes as R
+from wayline.functions.digests import with_digests
 from wayline.functions.numbers import parse_decimal, truncate_to_int
 from wayline.operators import cells as C
 from wayline.operators import legs as L
@@ -81,13 +82,11 @@ def unknown_area_trips(trips: DataFrame, hierarchy: DataFrame) -> DataFrame:
 
 def trip_duplicates_report(trips: DataFrame) -> DataFrame:
     """Per day: rows, distinct whole rows, repeats, and near repeats differing only in end time."""
-    rows = trips.groupBy("file_date").agg(F.count(F.lit(1)).alias("rows"))
-    distinct = trips.distinct()
     others = [c for c in trips.columns if c != "endTime"]
-    per_day = distinct.groupBy("file_date").agg(F.count(F.lit(1)).alias("distinct_rows"))
-    near = (distinct.groupBy(*others).agg(F.count(F.lit(1)).alias("_ends"))
-            .groupBy("file_date").agg(F.count_if(F.col("_ends") >= 2).alias("near_repeats")))
-    out = rows.join(per_day, "file_date").join(near, "file_date")
+    rows = with_digests(trips).groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    but_end = rows.groupBy(*others).agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_ends"))
+    out = but_end.groupBy("file_date").agg(F.sum("_rows").alias("rows"), F.sum("_ends").alias("distinct_rows"),
+                                           F.count_if(F.col("_ends") >= 2).alias("near_repeats"))
     return out.select("file_date", "rows", "distinct_rows",
                       (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"), "near_repeats")
 

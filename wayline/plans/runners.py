@@ -160,6 +160,16 @@ def run_home_stay_stats(spark: SparkSession, stays_root: str, hierarchy_path: st
     return IO.write_report(stats, out_path, order_by=["date", "home_sa2"])
 
 
+def run_home_stay_median_approx(spark: SparkSession, stays_root: str, hierarchy_path: str, month: str,
+                                state: str, out_path: str) -> str:
+    """The report of :func:`run_home_stay_stats` for users who accept an approximate median."""
+    IO.validate_month(month)
+    IO.validate_state(state)
+    stays = IO.read_month(spark, stays_root, month)
+    stats = J.home_stay_median_approx(stays, spark.read.parquet(hierarchy_path), month, state)
+    return IO.write_report(stats, out_path, order_by=["date", "home_sa2"])
+
+
 def run_home_stay_stats_national(spark: SparkSession, stays_root: str, hierarchy_path: str, month: str,
                                  out_path: str) -> str:
     """Every state's statistics in one pass, one CSV report per state (``state=<S>`` folders)."""
