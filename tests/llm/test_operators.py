@@ -69,6 +69,16 @@ def test_one_document_of_each_group_stays_with_its_columns(docs):
     assert len(ids) == len(set(ids)) and {0, 3, 4, 5, 6} <= set(ids) and not {1, 2, 7} & set(ids)
 
 
+def test_texts_that_share_an_id_are_grouped_by_their_own_text(spark):
+    """Made-up documents: one id stands for a near copy and for a text of its own, another for two near copies."""
+    first, other = _text(1, 120), _text(2, 120)
+    rows = [(3, first), (5, first + " more"), (5, other), (7, _text(3, 120)), (7, _text(3, 120) + " more")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r)[::2] for r in ngram_join.similar_text_groups(df).collect()) == [(3, 3), (5, 3), (5, 5), (7, 7), (7, 7)]
+    kept = [tuple(r) for r in ngram_join.keep_one_of_each_group(df).collect()]
+    assert sorted(r[0] for r in kept) == [3, 5, 7] and {(3, first), (5, other)} <= set(kept)
+
+
 def test_components_of_chain_star_and_loop(spark):
     links = [(i, i + 1) for i in range(40)] + [(50, i) for i in range(51, 80)] + [(90, 90), (91, 92), (92, 91)]
     got = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -85,7 +85,7 @@ def _sketches(k: int, num: int, den: int):
         seen: set[int] = set()  # equal sets of a task send their words once
         for batch in batches:
             size, mark, words, ends = [], [], [], [0]
-            for s in shingle_sets(batch.column(1), k):
+            for s in shingle_sets(batch.column(2), k):
                 size.append(len(s))
                 m = _mark(s)
                 mark.append(m)
@@ -98,6 +98,7 @@ def _sketches(k: int, num: int, den: int):
             flat = np.concatenate(words) if words else np.zeros(0, _U)
             yield pa.record_batch({
                 "id": batch.column(0),
+                "key": batch.column(1),
                 "n": pa.array(size, pa.int64()),
                 "mark": pa.array(np.array(mark, np.int64), mask=np.array(size, np.int64) == 0),
                 "words": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64))),
@@ -107,14 +108,17 @@ def _sketches(k: int, num: int, den: int):
 
 def _set_rows(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # rows that repeat an id and a text send their set once
         for batch in batches:
-            sets = list(shingle_sets(batch.column(2), k))
-            # another row of a repeated id may hold another text
-            own = np.array([_mark(s) for s in sets], np.int64) == np.asarray(batch.column(1))
-            table = pa.record_batch({"rep": batch.column(0), "n": pa.array([len(s) for s in sets], pa.int64()),
-                                     "set": pa.array([s.tobytes() for s in sets], pa.binary()),
-                                     "sketch": pa.array([_parity(s).tobytes() for s in sets], pa.binary())})
-            yield table.filter(pa.array(own))
+            mark, found = [], []
+            for m, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), k), strict=True):
+                if m not in seen and _mark(s) == m:
+                    seen.add(m)
+                    mark.append(m)
+                    found.append(s)
+            yield pa.record_batch({"mark": pa.array(mark, pa.int64()), "n": pa.array([len(s) for s in found], pa.int64()),
+                                   "set": pa.array([s.tobytes() for s in found], pa.binary()),
+                                   "sketch": pa.array([_parity(s).tobytes() for s in found], pa.binary())})
     return run
 
 
@@ -161,13 +165,13 @@ def _links_within(num: int, den: int):
         for group in grouped(batches, ["g", "i", "j"]):
             sets = _values(group.column("set"))
             order = np.argsort([len(s) for s in sets], kind="stable")
-            sets, rep, side = [sets[i] for i in order], np.asarray(group.column("rep"))[order], np.asarray(group.column("side"))[order]
+            sets, mark, side = [sets[i] for i in order], np.asarray(group.column("mark"))[order], np.asarray(group.column("side"))[order]
             of, found = np.arange(len(sets)), []
             for i, near, _ in _partners(np.array([len(s) for s in sets]), side, of, [_parity(s) for s in sets], num, den):
                 for j in near:
                     if of[j] != of[i] and _similar(sets[i], sets[j], num, den):
                         of[of == of[j]] = of[i]
-                        found.append((rep[i], rep[j]))
+                        found.append((mark[i], mark[j]))
             if found:
                 a, b = np.array(found, dtype=np.int64).T
                 yield pa.record_batch({"a": a, "b": b})
@@ -181,12 +185,12 @@ def _close_pairs(num: int, den: int, closest_only: bool):
         for group in grouped(batches, ["g", "i", "j"]):
             size = np.asarray(group.column("n"))
             order = np.argsort(size, kind="stable")
-            rep, side, of = (np.asarray(group.column(c))[order] for c in ("rep", "side", "of"))
+            mark, side, of = (np.asarray(group.column(c))[order] for c in ("mark", "side", "of"))
             sketches, size = _values(group.column("sketch")), size[order]
             best: dict[tuple[int, int], tuple[float, int, int]] = {}
             for i, near, apart in _partners(size, side, of, [sketches[k] for k in order], num, den):
                 if not closest_only:
-                    yield pa.record_batch({"a": np.full(len(near), rep[i]), "b": rep[near], "largest": size[near]})
+                    yield pa.record_batch({"a": np.full(len(near), mark[i]), "b": mark[near], "largest": size[near]})
                     continue
                 share = apart / (size[near] + size[i])
                 nearest = np.argsort(share, kind="stable")
@@ -196,33 +200,23 @@ def _close_pairs(num: int, den: int, closest_only: bool):
                         best[both] = share[k], i, near[k]
             if best:
                 i, j = np.array([x[1:] for x in best.values()], dtype=np.int64).T
-                yield pa.record_batch({"a": rep[i], "b": rep[j], "largest": size[j]})
+                yield pa.record_batch({"a": mark[i], "b": mark[j], "largest": size[j]})
     return run
 
 
-def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 5,
-                        similarity: tuple[int, int] = (80, 100)) -> DataFrame:
-    """Group texts whose ``k``-word shingle sets have a Jaccard similarity of at least ``similarity``.
+def _row_key(id_: Column, text: Column) -> Column:
+    """Tells rows apart that differ in their id or text."""
+    return F.xxhash64(id_.cast("long"), text)
 
-    Returns, for each row of ``docs``, ``id_col``, ``n_shingles`` (distinct
-    shingles) and ``component_id``, the smallest id reachable over links.
-    ``similarity`` is an exact fraction (numerator, denominator). The id must
-    be a whole number.
 
-    * Words are split at ASCII white space and compared with A-Z lower-cased;
-      a text with fewer than ``k`` words has its word sequence as its only shingle.
-    * NULL, empty and blank texts have no shingles, link with nothing and
-      keep their own id as component.
-    * Equal texts link always and are joined as one set. Rows that repeat an
-      id each get a row; their component is that of their own text.
-    * A row without an id links only as a copy of a text that has one; else its
-      component is NULL.
-    * Other columns are not read. An empty table gives an empty result.
-    """
+def _grouped_texts(docs: DataFrame, id_col: str, text_col: str, k: int, similarity: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` as ``id``, ``key``, ``n`` (shingles) and ``mark`` (of their set, NULL if empty), and for
+    each mark the ``first`` row of its group: the one with the smallest id, as a struct with ``id`` and ``key``."""
     num, den = similarity
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketched = stored(map_arrow(rows, _sketches(k, num, den), "id long, n long, mark long, words array<long>"))
-    reps = sketched.where("mark is not null and id is not null").groupBy("mark").agg(F.min("id").alias("rep"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), _row_key(F.col(id_col), F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
+    sketched = stored(map_arrow(rows, _sketches(k, num, den), "id long, key long, n long, mark long, words array<long>"))
+    texts = stored(sketched.where("mark is not null").groupBy("mark")
+                   .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key")).alias("first")))
 
     # Sets that share a word, as groups: words shared by the same sets form one group.
     by_word = Window.partitionBy("word")
@@ -231,30 +225,56 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                      .where("least <> most").select("word", "mark", "n").distinct()
                      .withColumns({"g": F.bit_xor(F.xxhash64("mark")).over(by_word), "members": F.count("*").over(by_word),
                                    "largest": F.max("n").over(by_word)})
-                     .select("g", "members", "largest", "mark").distinct().join(reps, "mark"))
-    wanted = members.select(F.col("rep").alias("id"), "mark").distinct()
-    sets = stored(map_arrow(rows.join(wanted, "id").select("id", "mark", "text"), _set_rows(k), "rep long, n long, set binary, sketch binary"))
+                     .select("g", "members", "largest", "mark").distinct())
+    wanted = texts.join(members.select("mark").distinct(), "mark").select("first.key", "mark")
+    sets = stored(map_arrow(rows.select("key", "text").join(wanted, "key").select("mark", "text"), _set_rows(k),
+                            "mark long, n long, set binary, sketch binary"))
 
     # Each set is first compared in its largest group alone. After that only groups count that still hold sets
     # of more than one component. Their sketches, much smaller than the sets, tell which pairs are worth comparing:
     # first the closest of every two components, which joins most of those that belong together, then all.
-    largest = Window.partitionBy("rep").orderBy(F.desc("members"), "g")
+    largest = Window.partitionBy("mark").orderBy(F.desc("members"), "g")
     first = members.withColumn("i", F.row_number().over(largest)).where("i = 1")
-    links = stored(map_arrow(_met(first, sets, ["rep", "set"]), _links_within(num, den), "a long, b long"))
+    links = stored(map_arrow(_met(first, sets, ["mark", "set"]), _links_within(num, den), "a long, b long"))
     for closest_only in (True, False):
         known = connected_components(links)
-        placed = members.join(known, F.col("rep") == F.col("node"), "left").withColumn("of", F.coalesce("component", "rep"))
+        placed = members.join(known, F.col("mark") == F.col("node"), "left").withColumn("of", F.coalesce("component", "mark"))
         open_groups = placed.groupBy("g").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low <> high").select("g")
-        close = map_arrow(_met(placed.join(open_groups, "g"), sets, ["rep", "of", "n", "sketch"]),
+        close = map_arrow(_met(placed.join(open_groups, "g"), sets, ["mark", "of", "n", "sketch"]),
                           _close_pairs(num, den, closest_only), "a long, b long, largest long").distinct()
-        pairs = close.select(F.xxhash64("a", "b").alias("g"), F.lit(2).alias("members"), "largest", F.explode(F.array("a", "b")).alias("rep"))
-        more = map_arrow(_met(pairs, sets, ["rep", "set"]), _links_within(num, den), "a long, b long")
+        pairs = close.select(F.xxhash64("a", "b").alias("g"), F.lit(2).alias("members"), "largest", F.explode(F.array("a", "b")).alias("mark"))
+        more = map_arrow(_met(pairs, sets, ["mark", "set"]), _links_within(num, den), "a long, b long")
         links = stored(links.union(more))
     found = connected_components(links)
-    return (sketched.select("id", "n", "mark").join(reps, "mark", "left")
-            .join(found, F.col("rep") == F.col("node"), "left")
-            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                    F.coalesce("component", "rep", "id").alias("component_id")))
+    linked = texts.join(found, F.col("mark") == F.col("node")).select("mark", "component", "first")
+    alone = texts.join(found, F.col("mark") == F.col("node"), "left_anti")
+    firsts = linked.groupBy("component").agg(F.min("first").alias("first"))
+    return (sketched.select("id", "key", "n", "mark"),
+            linked.select("mark", "component").join(firsts, "component").select("mark", "first").union(alone.select("mark", "first")))
+
+
+def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 5,
+                        similarity: tuple[int, int] = (80, 100)) -> DataFrame:
+    """Group texts whose ``k``-word shingle sets have a Jaccard similarity of at least ``similarity``.
+
+    Returns, for each row of ``docs``, ``id_col``, ``n_shingles`` (distinct
+    shingles) and ``component_id``, the smallest id reachable over links.
+    ``similarity`` is an exact fraction (numerator, denominator). The id must
+    be a whole number.
+
+    * Words are split at ASCII white space and compared with A-Z lower-cased;
+      a text with fewer than ``k`` words has its word sequence as its only shingle.
+    * NULL, empty and blank texts have no shingles, link with nothing and
+      keep their own id as component.
+    * Equal texts link always and are joined as one set. Rows that repeat an
+      id each get a row; their component is that of their own text.
+    * A row without an id links like any other; where no text of its group has
+      an id, its component is NULL.
+    * Other columns are not read. An empty table gives an empty result.
+    """
+    rows, known = _grouped_texts(docs, id_col, text_col, k, similarity)
+    return rows.join(known, "mark", "left").select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("first.id", "id").alias("component_id"))
 
 
 def _met(members: DataFrame, sets: DataFrame, columns: list[str]) -> DataFrame:
@@ -264,12 +284,12 @@ def _met(members: DataFrame, sets: DataFrame, columns: list[str]) -> DataFrame:
     meet in a task. The members of one chunk are compared in the task where it
     meets itself.
     """
-    own = F.expr("pmod(xxhash64(rep), chunks)")
+    own = F.expr("pmod(xxhash64(mark), chunks)")
     chunks = members.withColumn("chunks", F.expr(f"1 + members * largest div {CHUNK_HASHES}"))
     units = (chunks.withColumns({"own": own, "other": F.explode(F.expr("sequence(0, chunks - 1)"))})
              .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other"),
                            "side": F.expr("case when own = other then 2 when own < other then 0 else 1 end")}))
-    return (units.join(sets, "rep").select("g", "i", "j", "side", *columns)
+    return (units.join(sets, "mark").select("g", "i", "j", "side", *columns)
             .repartition("g", "i", "j").sortWithinPartitions("g", "i", "j"))
 
 
@@ -277,11 +297,12 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
                            similarity: tuple[int, int] = (80, 100)) -> DataFrame:
     """``docs`` with only the text of the smallest id of each group of similar texts.
 
-    Rows that repeat an id and a text count as one, and so do rows without an id
-    that repeat a text; apart from that, rows without an id all stay. All columns
+    Where that id has several texts in the group, one of them stays. Rows that
+    repeat an id and a text count as one, and so do rows without an id that
+    repeat a text; apart from that, rows without an id all stay. All columns
     stay as they are.
     """
-    kept = (similar_text_groups(docs, id_col, text_col, k, similarity)
-            .where(F.col("component_id") == F.col(id_col)).select(id_col).distinct())
-    stay = docs.join(kept, id_col, "left_semi").union(docs.where(F.col(id_col).isNull()))
+    rows, known = _grouped_texts(docs, id_col, text_col, k, similarity)
+    kept = known.select("first.key").distinct().union(rows.where("mark is null or id is null").select("key").distinct())
+    stay = docs.join(kept, _row_key(docs[id_col], docs[text_col]) == kept["key"], "left_semi")
     return stay.dropDuplicates([id_col, text_col])
