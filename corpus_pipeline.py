@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayline.llm.bpe_tree import encode_texts
 from wayline.llm.ngram_join import keep_one_of_each_group
 from wayline.llm.quality import good_documents, quality_scorer
+from wayline.llm.queries import GOOD
 from wayline.llm.source_mix import mix_documents
 from wayline.llm.stored import stored
 from wayline.llm.toxicity import clean_documents, toxicity_scorer
@@ -16,7 +17,7 @@ from wayline.llm.toxicity import clean_documents, toxicity_scorer
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier accepts."""
-    return good_documents(docs, quality_scorer(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    return good_documents(docs, quality_scorer(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")), GOOD)
 
 
 def drop_toxic_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wayline.llm import bpe_tree, components, embedding_dedup, exact_search, learning, ngram_join, quality, sharding, source_mix, token_files
 from wayline.llm import toxicity, url_filter
 
@@ -187,6 +188,14 @@ def test_classifiers_on_held_out_texts(spark, fit, score, bad, good_is):
     assert learning.rows_with(df, scorer, "text", lambda s: s >= 0).count() == 600
 
 
+def test_the_corpus_keeps_only_texts_that_count_as_good(spark, tmp_path, monkeypatch):
+    """Made-up scores on both sides of the threshold."""
+    df = spark.createDataFrame([(1, "0.6"), (2, "0.69"), (3, "0.7"), (4, "0.9")], "doc_id long, text string")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(corpus_pipeline, "quality_scorer", lambda docs, labels: lambda column: np.array(column.to_pylist(), float))
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_poor_text(spark, df, str(tmp_path)).collect()) == [3, 4]
+
+
 def test_url_rules_and_parts(spark):
     rules = [("block", "net/"), ("allow", "a.net/en/"), ("block", "b.com/de/")]
     urls = [None, "no scheme", "http://X.A.NET/en/1?q=://y", "https://a.net/de", "http://net", "ftp://b.com/de/x#y", "http://bnet/x", "http://c.org?a/b"]
