@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -188,6 +189,14 @@ def test_classifiers_on_held_out_texts(spark, fit, score, bad, good_is):
     assert learning.rows_with(df, scorer, "text", lambda s: s >= 0).count() == 600
 
 
+def test_a_large_vocabulary_is_not_toxic(spark):
+    """A made-up text of 1.5 million different words, none of which occurs in a toxic text."""
+    scorer = toxicity.toxicity_scorer(*_labelled(spark, lambda t: t + " you zorkling idiot"))
+    letters = np.random.default_rng(4).integers(97, 110, (1_500_000, 9), dtype=np.uint8)
+    letters[:, 8] = 32
+    assert scorer(pa.array([letters.tobytes().decode()]))[0] < 0.5
+
+
 def test_the_corpus_keeps_only_texts_that_count_as_good(spark, tmp_path, monkeypatch):
     """Made-up scores on both sides of the threshold."""
     df = spark.createDataFrame([(1, "0.6"), (2, "0.69"), (3, "0.7"), (4, "0.9")], "doc_id long, text string")

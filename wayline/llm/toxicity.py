@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wayline.llm.learning import Scorer, adam, first_by_hash, rows_with, scores, sigmoid, texts_of
 from wayline.llm.shipped import map_arrow
 from wayline.llm.stored import stored
-from wayline.llm.words import span_hasher, text_slices, word_spans
+from wayline.llm.words import mix, span_hasher, text_slices, word_spans
 
 #: Insults that vote from the start; all other voters are found in labelled texts.
 LEXICON = ("clown", "disgusting", "dumb", "filthy", "idiot", "loser", "moron", "pathetic", "scum", "stupid",
@@ -33,62 +33,77 @@ LEAST_EVIDENCE = 22.0
 #: have much evidence in a large sample, but say little about a single text.
 LEAST_RATIO = 20
 
+#: Patterns are first looked up by so many bits of their hash.
 _BUCKET_BITS = 22
+_SHIFT = np.uint64(64 - _BUCKET_BITS)
 _STARTS = (4, 5, 6)
 _NOT_LETTERS = np.ones(256, dtype=bool)
 _NOT_LETTERS[65:91] = _NOT_LETTERS[97:123] = _NOT_LETTERS[128:] = False
 
 
 def _patterns(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For runs of texts: their number, all pattern buckets (words and starts of words), and the text of each."""
-    shift = np.uint64(64 - _BUCKET_BITS)
+    """For runs of texts: their number, the hashes of all patterns (words and starts of words), and the text of each."""
     for _, data, offsets in text_slices(column):
         begin, end, first = word_spans(data, offsets, _NOT_LETTERS)
         hashed = span_hasher(data, lower=True)
         text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-        found, of = [hashed(begin, end) >> shift], [text]
+        found, of = [hashed(begin, end)], [text]
         for k in _STARTS:
             long = end - begin > k
-            found.append((hashed(begin[long], begin[long] + k) ^ np.uint64(0x5DEECE66D << 20)) >> shift)
+            found.append(hashed(begin[long], begin[long] + k) ^ np.uint64(0x5DEECE66D << 20))
             of.append(text[long])
-        yield len(offsets) - 1, np.concatenate(found).astype(np.int64), np.concatenate(of)
+        yield len(offsets) - 1, np.concatenate(found), np.concatenate(of)
 
 
-def _presence(column: pa.Array, wanted: np.ndarray) -> np.ndarray:
-    """Which texts hold which of the ``wanted`` (sorted) patterns."""
-    out, at = np.zeros((len(column), len(wanted)), dtype=bool), 0
-    known = np.full(1 << _BUCKET_BITS, -1, dtype=np.int32)
-    known[wanted] = np.arange(len(wanted))
+def _presence(column: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which texts hold which of the ``wanted`` (sorted) patterns: pairs of a text and the index of a pattern."""
+    likely = np.zeros(1 << _BUCKET_BITS, dtype=bool)
+    likely[wanted >> _SHIFT] = True
+    pairs, at = [np.zeros(0, np.int64)], 0
     for n, found, text in _patterns(column):
-        index = known[found]
-        out[at + text[index >= 0], index[index >= 0]] = True
+        some = np.flatnonzero(likely[found >> _SHIFT])
+        index = np.searchsorted(wanted, found[some])
+        same = wanted[np.minimum(index, len(wanted) - 1)] == found[some]
+        pairs.append(np.unique((at + text[some[same]]) * len(wanted) + index[same]))
         at += n
-    return out
+    return np.divmod(np.concatenate(pairs), len(wanted))
 
 
 def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts each pattern occurs that occurs in a toxic one."""
-    count = np.zeros((2, 1 << _BUCKET_BITS), dtype=np.int32)
+    """In how many toxic and clean texts each pattern occurs, for each run of texts."""
     for batch in batches:
         label, at = np.asarray(batch.column(1)), 0
         for n, found, text in _patterns(batch.column(2)):
-            both = np.unique(text.astype(np.int64) << _BUCKET_BITS | found)
-            np.add.at(count, (label[at + (both >> _BUCKET_BITS)], both & ((1 << _BUCKET_BITS) - 1)), 1)
+            pattern, which = np.unique(found, return_inverse=True)
+            of, which = np.divmod(np.unique(text * len(pattern) + which), max(len(pattern), 1))
+            toxic = np.bincount(which[label[at + of] == 1], minlength=len(pattern))
+            yield pa.record_batch({"pattern": pattern.view(np.int64), "clean": np.bincount(which, minlength=len(pattern)) - toxic, "toxic": toxic})
             at += n
-    there = np.flatnonzero(count.any(axis=0))
-    yield pa.record_batch({"pattern": there, "clean": count[0][there].astype(np.int64), "toxic": count[1][there].astype(np.int64)})
 
 
 def _vote_rows(wanted: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes = np.packbits(_presence(batch.column(2), wanted), axis=1)
-            yield pa.record_batch({"id": batch.column(0), "votes": pa.array([v.tobytes() for v in votes], pa.binary())})
+            text, index = _presence(batch.column(2), wanted)
+            ends = np.searchsorted(text, np.arange(len(batch) + 1))
+            yield pa.record_batch({"id": batch.column(0), "votes": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(index, pa.int64()))})
     return run
 
 
-def label_posteriors(votes: np.ndarray, steps: int = 30) -> np.ndarray:
-    """The probability that each text is toxic, from votes alone (texts by voters, True where a voter speaks up).
+def _alike(text: np.ndarray, voter: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The votes with voters that speak up on the very same texts as one, and how many each stands for."""
+    mark = np.zeros(voter.max() + 1, dtype=np.uint64)
+    np.add.at(mark, voter, mix(text.astype(np.uint64) + np.uint64(1)))
+    there = np.unique(voter)
+    _, first, copies = np.unique(mark[there], return_index=True, return_counts=True)
+    index = np.full(len(mark), -1)
+    index[there[first]] = np.arange(len(first))
+    kept = index[voter] >= 0
+    return text[kept], index[voter[kept]], copies
+
+
+def label_posteriors(text: np.ndarray, voter: np.ndarray, texts: int, steps: int = 30) -> np.ndarray:
+    """The probability that each of ``texts`` texts is toxic, from votes alone (pairs of a text and who speaks up on it).
 
     Expectation-maximisation over how often each voter speaks up on toxic and
     on clean texts. Correlations of voters beyond what the label explains are
@@ -96,19 +111,32 @@ def label_posteriors(votes: np.ndarray, steps: int = 30) -> np.ndarray:
     repeat it. A silent voter abstains, as it may know another language or
     topic; only the silence of all is held for a clean text.
     """
-    quiet = ~votes.any(axis=1)
-    votes = votes.astype(np.float64)
+    text, voter, copies = _alike(text, voter)
+    size = len(copies)
+    both = np.zeros((size, size), dtype=np.float32)  # on how many texts two voters speak up
+    order = np.argsort(text, kind="stable")
+    for at in range(0, texts, 1024):
+        some = order[slice(*np.searchsorted(text[order], (at, at + 1024)))]
+        votes = np.zeros((1024, size), dtype=np.float32)
+        votes[text[some] - at, voter[some]] = 1
+        both += votes.T @ votes
+    quiet = np.bincount(text, minlength=texts) == 0
     belief = np.where(quiet, 0.05, 0.9)
     for _ in range(steps):
-        toxic, clean = belief.sum(), (1 - belief).sum()
-        on_toxic = (belief @ votes + 0.5) / (toxic + 1)
-        on_clean = np.minimum((((1 - belief) @ votes) + 0.05) / (clean + 1), on_toxic)
-        left = votes - np.outer(belief, on_toxic) - np.outer(1 - belief, on_clean)
-        spread = left.T @ left / len(votes)
-        deviation = np.sqrt(np.diag(spread)) + 1e-9
-        alone = 1 / np.maximum(((spread / np.outer(deviation, deviation)) ** 2).sum(axis=1), 1)
-        silence = np.log((belief @ quiet + 0.5) / (toxic + 1)) - np.log(((1 - belief) @ quiet + 0.5) / (clean + 1))
-        belief = sigmoid(np.log((toxic + 1) / (clean + 1)) + votes @ (alone * np.log(on_toxic / on_clean)) + quiet * silence)
+        doubt = 1 - belief
+        toxic, clean = belief.sum(), doubt.sum()
+        as_toxic, as_clean = (np.bincount(voter, b[text], size) for b in (belief, doubt))
+        on_toxic = (as_toxic + 0.5) / (toxic + 1)
+        on_clean = np.minimum((as_clean + 0.05) / (clean + 1), on_toxic)
+        # The products of what the label leaves unexplained of every two voters are ``both + one @ other.T``.
+        one = np.stack((on_toxic, on_clean, as_toxic, as_clean), axis=1)
+        other = np.stack((belief @ belief * on_toxic + belief @ doubt * on_clean - as_toxic,
+                          belief @ doubt * on_toxic + doubt @ doubt * on_clean - as_clean, -on_toxic, -on_clean), axis=1)
+        variance = np.maximum(np.diag(both) + (one * other).sum(axis=1), 1e-9)
+        repeated = np.concatenate([(both[i:i + 512] + one[i:i + 512] @ other.T) ** 2 @ (copies / variance) for i in range(0, size, 512)]) / variance
+        weight = copies / np.maximum(repeated, 1) * np.log(on_toxic / on_clean)
+        silence = np.log((belief @ quiet + 0.5) / (toxic + 1)) - np.log((doubt @ quiet + 0.5) / (clean + 1))
+        belief = sigmoid(np.log((toxic + 1) / (clean + 1)) + np.bincount(text, weight[voter], texts) + quiet * silence)
     return belief
 
 
@@ -139,34 +167,32 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, label_col: str = "toxic"
     told = (counted.where(_evidence(size.get(1, 0), size.get(0, 0)) > LEAST_EVIDENCE)
             .where(F.col("toxic") * size.get(0, 0) >= F.col("clean") * size.get(1, 0) * LEAST_RATIO)
             .orderBy(F.desc(_evidence(size.get(1, 0), size.get(0, 0))), "pattern").limit(patterns)
-            .select("pattern").toPandas().pattern.to_numpy(np.int64))
-    listed = np.array([next(_patterns(pa.array([word])))[1][0] for word in lexicon], dtype=np.int64)
+            .select("pattern").toPandas().pattern.to_numpy(np.int64).view(np.uint64))
+    listed = np.array([next(_patterns(pa.array([word])))[1][0] for word in lexicon], dtype=np.uint64)
     wanted = np.union1d(told, listed)
-    votes = map_arrow(sample, _vote_rows(wanted), "id long, votes binary").orderBy("id").toArrow().column("votes").to_pylist()
-    if not votes:
-        seen = np.zeros((1, len(wanted)), dtype=bool)
-    else:
-        seen = np.unpackbits(np.frombuffer(b"".join(votes), np.uint8).reshape(len(votes), -1), axis=1, count=len(wanted)).astype(bool)
-    voting = np.isin(wanted, np.union1d(told[:voters], listed)) & seen.any(axis=0)
+    votes = map_arrow(sample, _vote_rows(wanted), "id long, votes array<long>").orderBy("id").toArrow().column("votes").combine_chunks()
+    text, index = np.repeat(np.arange(len(votes)), np.diff(np.asarray(votes.offsets))), np.asarray(votes.flatten())
+    voting = np.isin(wanted, np.union1d(told[:voters], listed))[index]
     if not voting.any():  # nothing to learn from: any word of the lexicon counts
         weights = np.where(np.isin(wanted, listed), 8.0, 0.0)
         constant = -4.0
     else:
-        weights, constant = _fit_linear(seen.astype(np.float32), label_posteriors(seen[:, voting]))
+        weights, constant = _fit_linear(text, index, len(wanted), label_posteriors(text[voting], index[voting], len(votes)))
 
     def score(column: pa.Array) -> np.ndarray:
-        return sigmoid(_presence(column, wanted) @ weights + constant)
+        text, index = _presence(column, wanted)
+        return sigmoid(np.bincount(text, weights[index], len(column)) + constant)
     return score
 
 
-def _fit_linear(x: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_linear(text: np.ndarray, index: np.ndarray, size: int, target: np.ndarray) -> tuple[np.ndarray, float]:
     """Logistic regression on posterior labels, both classes weighing the same."""
     weight = np.where(target > 0.5, 0.5 / max((target > 0.5).mean(), 1e-6), 0.5 / max((target <= 0.5).mean(), 1e-6)) / len(target)
 
     def slope(w: np.ndarray) -> np.ndarray:
-        off = ((sigmoid(x @ w[:-1] + w[-1]) - target) * weight).astype(np.float32)
-        return np.append(x.T @ off + 1e-4 * w[:-1], off.sum())
-    w = adam(np.zeros(x.shape[1] + 1), slope, 300, 0.2)
+        off = (sigmoid(np.bincount(text, w[index], len(target)) + w[-1]) - target) * weight
+        return np.append(np.bincount(index, off[text], size) + 1e-4 * w[:-1], off.sum())
+    w = adam(np.zeros(size + 1), slope, 300, 0.2)
     return w[:-1], float(w[-1])
 
 
