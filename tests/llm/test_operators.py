@@ -189,6 +189,16 @@ def test_classifiers_on_held_out_texts(spark, fit, score, bad, good_is):
     assert learning.rows_with(df, scorer, "text", lambda s: s >= 0).count() == 600
 
 
+def test_copies_of_a_toxic_text_do_not_hide_other_toxic_words(spark):
+    """Made-up texts: 300 copies of a toxic one with 700 words of its own, and 40 others that share one toxic word."""
+    letters = np.random.default_rng(6).integers(97, 123, (700, 9), dtype=np.uint8)
+    letters[:, 8] = 32
+    texts = [letters.tobytes().decode()] * 300 + [_text(i, 40) + " zorkling" for i in range(40)] + [_text(i, 40) for i in range(100, 700)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scorer = toxicity.toxicity_scorer(df, df.selectExpr("doc_id", "int(doc_id < 340) toxic"))
+    assert (scorer(pa.array([_text(900, 40) + " zorkling", _text(901, 40)])) >= 0.5).tolist() == [True, False]
+
+
 def test_a_large_vocabulary_is_not_toxic(spark):
     """A made-up text of 1.5 million different words, none of which occurs in a toxic text."""
     scorer = toxicity.toxicity_scorer(*_labelled(spark, lambda t: t + " you zorkling idiot"))

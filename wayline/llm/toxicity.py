@@ -4,8 +4,8 @@ A voter is a word of a lexicon or a pattern (a word or the start of a word)
 that is found far more often in texts marked toxic. A generative model finds
 from the votes alone how likely each voter speaks up on toxic and on clean
 texts, and how far voters repeat each other, and gives every text a posterior.
-A linear classifier over more patterns than the voters learns from these
-posteriors and scores all texts.
+A linear classifier over the same patterns learns from these posteriors and
+scores all texts.
 """
 
 from __future__ import annotations
@@ -108,7 +108,7 @@ def label_posteriors(text: np.ndarray, voter: np.ndarray, texts: int, steps: int
     Expectation-maximisation over how often each voter speaks up on toxic and
     on clean texts. Correlations of voters beyond what the label explains are
     estimated along the way, and a voter counts the less the more others
-    repeat it. A silent voter abstains, as it may know another language or
+    repeat it; voters that avoid each other repeat nothing. A silent voter abstains, as it may know another language or
     topic; only the silence of all is held for a clean text.
     """
     text, voter, copies = _alike(text, voter)
@@ -133,7 +133,8 @@ def label_posteriors(text: np.ndarray, voter: np.ndarray, texts: int, steps: int
         other = np.stack((belief @ belief * on_toxic + belief @ doubt * on_clean - as_toxic,
                           belief @ doubt * on_toxic + doubt @ doubt * on_clean - as_clean, -on_toxic, -on_clean), axis=1)
         variance = np.maximum(np.diag(both) + (one * other).sum(axis=1), 1e-9)
-        repeated = np.concatenate([(both[i:i + 512] + one[i:i + 512] @ other.T) ** 2 @ (copies / variance) for i in range(0, size, 512)]) / variance
+        repeated = np.concatenate([np.maximum(both[i:i + 512] + one[i:i + 512] @ other.T, 0) ** 2 @ (copies / variance)
+                                   for i in range(0, size, 512)]) / variance
         weight = copies / np.maximum(repeated, 1) * np.log(on_toxic / on_clean)
         silence = np.log((belief @ quiet + 0.5) / (toxic + 1)) - np.log((doubt @ quiet + 0.5) / (clean + 1))
         belief = sigmoid(np.log((toxic + 1) / (clean + 1)) + np.bincount(text, weight[voter], texts) + quiet * silence)
@@ -149,35 +150,35 @@ def _evidence(toxic: int, clean: int) -> Column:
 
 
 def toxicity_scorer(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text",
-                    lexicon: Sequence[str] = LEXICON, voters: int = 128, patterns: int = 512, sample_rows: int = 10_000) -> Scorer:
+                    lexicon: Sequence[str] = LEXICON, sample_rows: int = 10_000) -> Scorer:
     """Fit a scorer of toxicity between 0 (clean) and 1 (toxic).
 
     ``labels`` (``label_col`` 0 or 1) serve to find voters; at most
-    ``sample_rows`` labelled texts of each kind, in hash order, are used. The
-    ``patterns`` most telling patterns are the classifier's inputs, and the
-    first ``voters`` of them vote with the words of ``lexicon``. Without
-    toxic texts the lexicon votes alone.
+    ``sample_rows`` different labelled texts of each kind, in hash order, are
+    used, so copies of a text count once. Every pattern with enough evidence
+    votes, with the words of ``lexicon``, and is an input of the classifier.
+    Without toxic texts the lexicon votes alone.
     """
-    marked = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label"))
-    chosen = first_by_hash(marked.where("label = 1").distinct(), sample_rows).union(first_by_hash(marked.where("label = 0").distinct(), sample_rows))
-    sample = stored(texts_of(docs, chosen, id_col, text_col).select("id", "label", "text"))
+    marked = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)").distinct()
+    texts = (docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("h")).join(marked, "id")
+             .groupBy("label", "h").agg(F.min("id").alias("id")).select("id", "label").distinct())
+    chosen = first_by_hash(texts.where("label = 1"), sample_rows).union(first_by_hash(texts.where("label = 0"), sample_rows))
+    sample = stored(texts_of(docs, chosen, id_col, text_col).groupBy("label", "text").agg(F.min("id").alias("id")).select("id", "label", "text"))
     counted = map_arrow(sample, _count_patterns, "pattern long, clean long, toxic long").groupBy("pattern").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     size = {r.label: r.n for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     told = (counted.where(_evidence(size.get(1, 0), size.get(0, 0)) > LEAST_EVIDENCE)
             .where(F.col("toxic") * size.get(0, 0) >= F.col("clean") * size.get(1, 0) * LEAST_RATIO)
-            .orderBy(F.desc(_evidence(size.get(1, 0), size.get(0, 0))), "pattern").limit(patterns)
             .select("pattern").toPandas().pattern.to_numpy(np.int64).view(np.uint64))
     listed = np.array([next(_patterns(pa.array([word])))[1][0] for word in lexicon], dtype=np.uint64)
     wanted = np.union1d(told, listed)
     votes = map_arrow(sample, _vote_rows(wanted), "id long, votes array<long>").orderBy("id").toArrow().column("votes").combine_chunks()
     text, index = np.repeat(np.arange(len(votes)), np.diff(np.asarray(votes.offsets))), np.asarray(votes.flatten())
-    voting = np.isin(wanted, np.union1d(told[:voters], listed))[index]
-    if not voting.any():  # nothing to learn from: any word of the lexicon counts
+    if not len(index):  # nothing to learn from: any word of the lexicon counts
         weights = np.where(np.isin(wanted, listed), 8.0, 0.0)
         constant = -4.0
     else:
-        weights, constant = _fit_linear(text, index, len(wanted), label_posteriors(text[voting], index[voting], len(votes)))
+        weights, constant = _fit_linear(text, index, len(wanted), label_posteriors(text, index, len(votes)))
 
     def score(column: pa.Array) -> np.ndarray:
         text, index = _presence(column, wanted)
