@@ -135,6 +135,18 @@ def test_vectors_equal_brute_force(spark):
         assert [found[q, k + 1] for k in range(5)] == [(ids[i], score[i]) for i in best]
 
 
+def test_near_vectors_that_differ_in_one_direction_are_found_across_cells(spark):
+    base = np.random.default_rng(8).normal(size=(1500, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    near = base.copy()
+    near[:, 0] += np.where(base[:, 0] > 0, -1, 1) * 0.31
+    x = np.concatenate((base, near))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = embedding_dedup.near_duplicate_vectors(df, cell_rows=8).agg({"n_links": "sum"}).first()[0]
+    assert found == (unit @ unit.T >= 0.95).sum() - len(x)
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     from tokenizers import Tokenizer
     file = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
