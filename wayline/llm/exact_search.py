@@ -22,7 +22,7 @@ from wayline.llm.vectors import is_finite, matrix
 from wayline.llm.words import grouped
 
 CANDIDATE_ROWS, QUERY_ROWS, SCORE_ROWS = 8192, 4096, 64
-_LARGEST = 2.0**27
+_LONG = 2.0**63
 
 
 def _best(score: np.ndarray, k: int) -> np.ndarray:
@@ -41,7 +41,11 @@ def _search(dims: int, scale: int, k: int):
         for group in grouped(batches, ["i", "j"]):
             asks = np.asarray(group.column("asks"))
             ids = np.asarray(group.column("id"))
-            x = np.clip(np.floor(matrix(group.column("vector"), dims) * scale), -_LARGEST, _LARGEST).astype(np.int64)
+            scaled = np.floor(matrix(group.column("vector"), dims) * scale)
+            largest = np.abs(scaled).max(initial=0)
+            if largest >= _LONG:
+                raise OverflowError("a scaled component does not fit a long")
+            x = scaled.astype(np.int64)
             order = np.argsort(ids[~asks], kind="stable")
             ids_in, rows = ids[~asks][order], x[~asks][order]
             postings = [(np.flatnonzero(rows[:, t]), rows[:, t][rows[:, t] != 0]) for t in range(dims)]
@@ -55,6 +59,9 @@ def _search(dims: int, scale: int, k: int):
                         scores += weights[:, t][:, None] * weight
                     elif len(some) and len(where):
                         scores[np.ix_(some, where)] += weights[some, t][:, None] * weight
+                # Sums that pass the end of a long come back into it, so only the score itself must fit.
+                if largest**2 * dims >= _LONG and (np.abs(scaled[asks][at:at + SCORE_ROWS] @ scaled[~asks].T) >= _LONG).any():
+                    raise OverflowError("a score does not fit a long")
                 for q, score in zip(who, scores, strict=True):
                     other = np.flatnonzero(ids_in != q) if (ids_in == q).any() else slice(None)
                     of, score = ids_in[other], score[other]
@@ -77,8 +84,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
     * A query never finds rows with its own id. With fewer than ``k`` other
       vectors it gets them all.
     * Rows without an id, NULL vectors and those with NULL or non-finite components take no part.
-      Shorter vectors count as filled up with zeros. Scaled components are
-      held within +-2**27, beyond which a score would not fit a long.
+      Shorter vectors count as filled up with zeros. An error is
+      raised where a scaled component or a score does not fit a long.
     * A repeated query id is one query, with the least of its vectors.
       Repeated candidate rows are candidates of their own.
     * Other columns are not read. An empty table gives an empty result.

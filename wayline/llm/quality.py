@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wayline.llm.learning import Scorer, adam, first_by_hash, rows_with, scores, sigmoid, texts_of
 from wayline.llm.shipped import map_arrow
-from wayline.llm.words import span_hasher, text_slices, word_spans
+from wayline.llm.words import span_hashes, text_slices, word_spans
 
 _U = np.uint64
 BINS = 16
@@ -47,9 +47,8 @@ def shape_measures(column: pa.Array) -> np.ndarray:
     rows = []
     for _, data, offsets in text_slices(column):
         starts, ends, first = word_spans(data, offsets)
-        hashed = span_hasher(data, lower=True)
-        words = hashed(starts, ends)
-        heads = hashed(starts, np.minimum(ends, starts + 1))
+        words = span_hashes(data, starts, ends, lower=True)
+        heads = span_hashes(data, starts, np.minimum(ends, starts + 1), lower=True)
         again = np.append(False, words[1:] == words[:-1])
         closing = _CLASSES[data[ends - 1], 4] > 0
         pairs = words[1:] * _U(3) + words[:-1]

@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor reaches.
 
-    This is the session's ``spark.checkpoint.dir``. Where none is set, as in
-    a local test, a new temporary folder is named as the checkpoint folder.
+    This is the session's ``spark.checkpoint.dir``. Where none is set, a
+    session on one machine gets a new temporary folder, named as its
+    checkpoint folder; on a cluster the warehouse folder serves.
     """
     context = spark.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
-                                 or tempfile.mkdtemp(prefix="wayline-checkpoint-"))
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            local = context.master.split("[")[0] == "local"
+            folder = tempfile.mkdtemp(prefix="wayline-checkpoint-") if local else f"{spark.conf.get('spark.sql.warehouse.dir')}/wayline-checkpoint"
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -30,9 +34,3 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{shared_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df.checkpoint()`` with the shared folder made sure of."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()

@@ -12,16 +12,16 @@ any other table on shared storage.
 
 from __future__ import annotations
 
-import json
+import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from tokenizers import Tokenizer
 
 from wayline.llm.shipped import map_arrow
 from wayline.llm.stored import stored
@@ -40,39 +40,51 @@ _U = np.uint64
 _LOW = _U(1 << 31)
 _BITS = _U(TABLE_BITS)
 
-# The split rule of byte-level vocabularies of this kind.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_memos: dict[str, tuple[PieceMemo, re.Pattern[bytes]]] = {}
 
-_memos: dict[str, PieceMemo] = {}
 
-
-def _byte_level_memo(vocabulary: str) -> PieceMemo:
-    """A memo for a byte-level BPE tokenizer given as the JSON text of its vocabulary file."""
+def _byte_level_memo(vocabulary: str) -> tuple[PieceMemo, re.Pattern[bytes]]:
+    """A memo for a byte-level BPE tokenizer given as the JSON text of its vocabulary file, and a pattern of its special tokens."""
     if vocabulary not in _memos:
-        spec = json.loads(vocabulary)
-        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes written as themselves
-        byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
-        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-        coder = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        tokenizer = Tokenizer.from_str(vocabulary)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
 
         def encode(pieces: list[str]) -> list[tuple[list[int], list[int]]]:
-            ids = [coder.encode(p, allowed_special="all") if "<" in p else coder.encode_ordinary(p) for p in pieces]
-            return [(i, [0] * len(i)) for i in ids]
+            found = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+            return [(e.ids, [0] * len(e.ids)) for e in found]
 
-        _memos[vocabulary] = PieceMemo(encode)
+        special = sorted((t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        _memos[vocabulary] = PieceMemo(encode), re.compile(b"|".join(map(re.escape, special)) or b"(?!)")
     return _memos[vocabulary]
 
 
-def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut texts before single spaces, where the split rule always cuts; and the first piece of each text."""
-    blank = (data == 32) | ((data >= 9) & (data <= 13))
-    # The lead bytes of wider white space do not count as the start of a word.
-    plain = ~blank & ~np.isin(data, (0xC2, 0xE1, 0xE2, 0xE3))
+#: Kinds of bytes by the split rule: 1 letter, 2 digit, 3 other sign, 4 white space, 0 not told by the byte alone.
+_KIND = np.zeros(256, dtype=np.uint8)
+_KIND[33:127] = 3
+_KIND[48:58] = 2
+_KIND[65:91] = _KIND[97:123] = 1
+_KIND[[9, 10, 11, 12, 13, 32]] = 4
+
+
+def _pieces(data: np.ndarray, offsets: np.ndarray, special: re.Pattern[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts where the split rule of byte-level vocabularies always cuts; and the first piece of each text.
+
+    That is between signs of different kinds, but neither after a space,
+    which belongs to what follows, nor after an apostrophe, which may start
+    an ending. ``special`` finds the special tokens, which stay whole.
+    """
     cut = np.zeros(len(data) + 1, dtype=bool)
-    cut[1:-2] = (data[1:-1] == 32) & ~blank[:-2] & plain[2:] if len(data) > 2 else False
-    edges = offsets[(offsets > 0)]
-    cut[edges - 1] = False
+    if len(data) > 1:
+        kind = _KIND[data]
+        before, after = kind[:-1], kind[1:]
+        lone = np.append(False, (kind[:-2] & 3) > 0)  # of several white spaces, the last splits off only before a sign
+        cut[1:-1] = (before != after) & (before > 0) & (after > 0) & (data[:-1] != 32) & (data[:-1] != 39) & ((before != 4) | lone)
+        # A lone space after other signs starts a piece, unless wider white space may follow.
+        cut[1:-2] |= (data[1:-1] == 32) & (kind[:-2] != 4) & ((after[1:] & 3 > 0) | (data[2:] >= 0xC3) & ~np.isin(data[2:], (0xE1, 0xE2, 0xE3)))
+    for found in special.finditer(data):
+        cut[found.start() + 1:found.end()] = False
+        cut[found.start()] = cut[found.end()] = True
     cut[offsets] = True
     starts = np.flatnonzero(cut)
     return starts[:-1], starts[1:], np.searchsorted(starts, offsets)
@@ -80,10 +92,10 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _encode_texts(vocabulary: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = _byte_level_memo(vocabulary)
+        memo, special = _byte_level_memo(vocabulary)
         for batch in batches:
             for first, data, offsets in text_slices(batch.column(1)):
-                starts, ends, at = _pieces(data, offsets) if len(data) else (*np.zeros((2, 0), np.int64), np.zeros(len(offsets), np.int64))
+                starts, ends, at = _pieces(data, offsets, special)
                 count, ids, _ = memo.tokens(data, starts, ends)
                 token_at = np.concatenate(([0], np.cumsum(count)))[at]
                 texts = len(offsets) - 1
@@ -231,7 +243,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_file: str, id_col:
     spark = docs.sparkSession
     spark.createDataFrame([(table.tobytes(),)], "frequencies binary").coalesce(1).write.parquet(f"{path}/table")
     blocks = map_arrow(tokens.select("part", "id", "ids", "wide"), _write_blocks(table), BLOCK_SCHEMA)
-    blocks.write.option("compression", "uncompressed").parquet(f"{path}/blocks")
+    blocks.withColumn("block", F.monotonically_increasing_id()).write.option("compression", "uncompressed").parquet(f"{path}/blocks")
 
 
 def _read_blocks(frequencies: bytes, with_ids: bool):
@@ -244,10 +256,7 @@ def _read_blocks(frequencies: bytes, with_ids: bool):
                 ends = np.cumsum(block["sizes"])
                 own = [ids[e - n:e].tobytes() for e, n in zip(ends, block["sizes"], strict=True)]
                 yield pa.record_batch({
-                    "part": pa.array([block["part"]] * len(own), pa.int32()), "first": pa.array([block["doc_ids"][0]] * len(own), pa.int64()),
-                    "last": pa.array([block["doc_ids"][-1]] * len(own), pa.int64()),
-                    "checksum": pa.array([block["checksum"]] * len(own), pa.int64()),
-                    "id": pa.array(block["doc_ids"], pa.int64()), "before": pa.array(ends - block["sizes"]),
+                    "block": pa.array([block["block"]] * len(own), pa.int64()), "id": pa.array(block["doc_ids"], pa.int64()), "before": pa.array(ends - block["sizes"]),
                     "n_tokens": pa.array(block["sizes"], pa.int64()),
                     "ids_crc32": pa.array([zlib.crc32(x) for x in own], pa.int64()),
                     "ids": pa.array(own if with_ids else [None] * len(own), pa.binary())})
@@ -260,17 +269,16 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id", wit
 
     Every block is decoded and checked by its checksum.
     """
-    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{path}/blocks")
+    blocks = spark.read.schema(f"{BLOCK_SCHEMA}, block long").parquet(f"{path}/blocks")
     frequencies = bytes(spark.read.parquet(f"{path}/table").first()[0])
     # Running sums of blocks within a part, and of the parts, of which there are as many as files.
-    sizes = blocks.select("part", F.col("doc_ids")[0].alias("first"), F.col("doc_ids")[F.size("doc_ids") - 1].alias("last"), "tokens", "checksum")
+    sizes = blocks.select("part", "block", F.col("doc_ids")[0].alias("first"), F.col("doc_ids")[F.size("doc_ids") - 1].alias("last"), "tokens")
     parts = (sizes.groupBy("part").agg(F.sum("tokens").alias("n"))
              .select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("part_start")))
-    within = Window.partitionBy("part").orderBy("first", "last", "checksum")
-    starts = (sizes.withColumn("block_start", F.sum("tokens").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens"))
-              .join(parts, "part").select("part", "first", "last", "checksum", (F.col("part_start") + F.col("block_start")).alias("block_start")))
+    within = Window.partitionBy("part").orderBy("first", "last", "block").rowsBetween(Window.unboundedPreceding, 0)
+    starts = (sizes.withColumn("block_start", F.sum("tokens").over(within) - F.col("tokens"))
+              .join(parts, "part").select("block", (F.col("part_start") + F.col("block_start")).alias("block_start")))
     docs = map_arrow(blocks, _read_blocks(frequencies, with_ids),
-                     "part int, first long, last long, checksum long, id long, before long, n_tokens long, ids_crc32 long, ids binary")
+                     "block long, id long, before long, n_tokens long, ids_crc32 long, ids binary")
     columns = [F.col("id").alias(id_col), (F.col("block_start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"]
-    same_block = F.expr("d.part = s.part and d.first <=> s.first and d.last <=> s.last and d.checksum = s.checksum")
-    return docs.alias("d").join(starts.alias("s"), same_block).select(*columns, *["ids"] * with_ids)
+    return docs.join(starts, "block").select(*columns, *["ids"] * with_ids)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wayline.llm.learning import Scorer, adam, first_by_hash, rows_with, scores, sigmoid, texts_of
 from wayline.llm.shipped import map_arrow
 from wayline.llm.stored import stored
-from wayline.llm.words import mix, span_hasher, text_slices, word_spans
+from wayline.llm.words import mix, span_hashes, text_slices, word_spans
 
 #: Insults that vote from the start; all other voters are found in labelled texts.
 LEXICON = ("clown", "disgusting", "dumb", "filthy", "idiot", "loser", "moron", "pathetic", "scum", "stupid",
@@ -45,12 +45,11 @@ def _patterns(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For runs of texts: their number, the hashes of all patterns (words and starts of words), and the text of each."""
     for _, data, offsets in text_slices(column):
         begin, end, first = word_spans(data, offsets, _NOT_LETTERS)
-        hashed = span_hasher(data, lower=True)
         text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-        found, of = [hashed(begin, end)], [text]
+        found, of = [span_hashes(data, begin, end, lower=True)], [text]
         for k in _STARTS:
             long = end - begin > k
-            found.append(hashed(begin[long], begin[long] + k) ^ np.uint64(0x5DEECE66D << 20))
+            found.append(span_hashes(data, begin[long], begin[long] + k, lower=True) ^ np.uint64(0x5DEECE66D << 20))
             of.append(text[long])
         yield len(offsets) - 1, np.concatenate(found), np.concatenate(of)
 

@@ -7,38 +7,26 @@ White space is space and 0x09 to 0x0D, the ASCII set.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 
+#: Ranges longer than this are hashed one by one.
+SHORT_BYTES = 64
+HASHED_AT_ONCE = 1 << 17
+
 _U = np.uint64
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-_BASE = 0x9E3779B97F4A7C13
-_BYTE = np.random.Generator(np.random.PCG64(20240229)).integers(0, 2**64, 256, dtype=_U)
-_BYTE_LOWER = _BYTE.copy()
-_BYTE_LOWER[65:91] = _BYTE[97:123]
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=_U)
 _PLACE = np.random.Generator(np.random.PCG64(71)).integers(0, 2**64, 64, dtype=_U) | _U(1)
 
-_powers = np.ones(1, dtype=_U)
-_inverses = np.ones(1, dtype=_U)
-
-
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64, at least ``n`` of each."""
-    global _powers, _inverses
-    if len(_powers) < n:
-        size = max(n, SLICE_BYTES + 1)
-        steps = np.full(size, _BASE, dtype=_U)
-        steps[0] = 1
-        _powers = np.multiply.accumulate(steps)
-        steps[1:] = pow(_BASE, -1, 2**64)
-        _inverses = np.multiply.accumulate(steps)
-    return _powers, _inverses
-
 
 def mix(h: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit hashes."""
@@ -72,17 +60,36 @@ def text_slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nd
         first = last
 
 
-def span_hasher(data: np.ndarray, lower: bool = False) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A function of starts and ends that gives a 64-bit hash of each byte range; with ``lower``, A-Z count as a-z."""
-    power, inverse = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=_U)
-    np.cumsum((_BYTE_LOWER if lower else _BYTE)[data] * power[:len(data)], out=sums[1:])
-    return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(_U))
-
-
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-    """A 64-bit hash of each byte range; with ``lower``, A-Z count as a-z."""
-    return span_hasher(data, lower)(starts, ends)
+    """A 64-bit hash of each byte range; with ``lower``, A-Z count as a-z.
+
+    Eight bytes at a time enter a hash and are scrambled with it, so that no
+    family of words collides by its pattern.
+    """
+    data = _LOWER[data] if lower else data
+    eight = np.append(data, np.zeros(16 - len(data) % 8, np.uint8)).view("<u8")
+    out = np.empty(len(starts), _U)
+    for at in range(0, len(starts), HASHED_AT_ONCE):
+        some = slice(at, at + HASHED_AT_ONCE)
+        out[some] = _range_hashes(data, eight, starts[some], ends[some])
+    return out
+
+
+def _range_hashes(data: np.ndarray, eight: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    size = ends - starts
+    h = mix(size.astype(_U) + _U(0x9E3779B97F4A7C13))
+    left = np.flatnonzero((size > 0) & (size <= SHORT_BYTES))
+    for done in range(0, SHORT_BYTES, 8):
+        at = starts[left] + done
+        word, shift = at >> 3, (at & 7).astype(_U) << _U(3)
+        value = (eight[word] >> shift) | (eight[word + 1] << _U(1) << (_U(63) - shift))
+        h[left] = mix(h[left] ^ (value & _FIRST_BYTES[np.minimum(size[left] - done, 8)]))
+        left = left[size[left] > done + 8]
+        if not len(left):
+            break
+    for i in np.flatnonzero(size > SHORT_BYTES):
+        h[i] = int.from_bytes(hashlib.blake2b(data[starts[i]:ends[i]], digest_size=8).digest(), "little")
+    return h
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray,
