@@ -25,7 +25,7 @@ CANDIDATE_ROWS, QUERY_ROWS, SCORE_ROWS = 8192, 4096, 64
 _LONG = 2.0**63
 
 
-def _best(score: np.ndarray, k: int) -> np.ndarray:
+def highest(score: np.ndarray, k: int) -> np.ndarray:
     """Indices of the ``k`` highest scores, ties to the lower index, best first."""
     if len(score) > k:
         cut = np.partition(score, len(score) - k)[len(score) - k]
@@ -65,7 +65,7 @@ def _search(dims: int, scale: int, k: int):
                 for q, score in zip(who, scores, strict=True):
                     other = np.flatnonzero(ids_in != q) if (ids_in == q).any() else slice(None)
                     of, score = ids_in[other], score[other]
-                    top = _best(score, k)
+                    top = highest(score, k)
                     out.append((np.full(len(top), q), of[top], score[top]))
             if out:
                 q, of, score = map(np.concatenate, zip(*out, strict=True))

@@ -13,6 +13,7 @@ from wayline.llm.embedding_dedup import near_duplicate_vectors
 from wayline.llm.exact_search import top_inner_products
 from wayline.llm.ngram_join import similar_text_groups
 from wayline.llm.quality import quality_scorer, quality_scores
+from wayline.llm.ranked_search import best_documents
 from wayline.llm.sharding import shard_slots
 from wayline.llm.source_mix import mix_sizes
 from wayline.llm.stored import shared_dir
@@ -90,3 +91,8 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Digests of the token ids of every document and of the text they decode to."""
     return encode_texts(_table(spark, root, "documents"), f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", with_ids=False, with_text=False)
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return best_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
