@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wayline.llm.bpe_tree import encode_texts
 from wayline.llm.embedding_dedup import near_duplicate_vectors
 from wayline.llm.exact_search import top_inner_products
+from wayline.llm.main_text import main_texts
 from wayline.llm.ngram_join import similar_text_groups
 from wayline.llm.quality import quality_scorer, quality_scores
 from wayline.llm.ranked_search import best_documents
@@ -96,3 +97,8 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
     """The fifty documents that match each benchmark item best."""
     return best_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every page."""
+    return main_texts(_table(spark, root, "pages"))
