@@ -6,9 +6,11 @@ import pytest
 
 from compare import compare, duck
 from wayline.plans import catalog
+from wayline.plans.activity_sql import ACTIVITY_SQL
 from wayline.plans.oracles import ORACLE_SQL
 
-NAMES = sorted(ORACLE_SQL)
+SQL = ORACLE_SQL | ACTIVITY_SQL
+NAMES = sorted(SQL)
 
 
 @pytest.fixture(scope="module")
@@ -25,5 +27,5 @@ def cons(data_dir):
 @pytest.mark.parametrize("name", NAMES)
 def test_query_equals_reference_sql(spark, cons, name):
     for label, (root, con) in cons.items():
-        ok, msg = compare(getattr(catalog, name)(spark, root), con, ORACLE_SQL[name])
+        ok, msg = compare(getattr(catalog, name)(spark, root), con, SQL[name])
         assert ok, f"{label}: {msg}"

@@ -75,13 +75,10 @@ def closed(points: Column) -> Column:
 def ring_edges(points: Column) -> Column:
     """array<struct<x1,y1,x2,y2>> of consecutive points of a closed ring."""
     pts = closed(points)
-    return F.transform(
-        F.sequence(F.lit(0), F.size(pts) - 2),
-        lambda k: F.struct(
-            F.get(pts, k)["x"].alias("x1"), F.get(pts, k)["y"].alias("y1"),
-            F.get(pts, k + 1)["x"].alias("x2"), F.get(pts, k + 1)["y"].alias("y2"),
-        ),
-    )
+    n = F.greatest(F.size(pts) - 1, F.lit(0))
+    return F.zip_with(  # reads the points once, where looking them up by position would read them anew for each edge
+        F.slice(pts, F.lit(1), n), F.slice(pts, F.lit(2), n),
+        lambda a, b: F.struct(a["x"].alias("x1"), a["y"].alias("y1"), b["x"].alias("x2"), b["y"].alias("y2")))
 
 
 def zone_edges(rings: Column) -> Column:

@@ -17,6 +17,8 @@ from wayline.operators import cells as C
 from wayline.operators import stays as ST
 from wayline.operators import trips as T
 from wayline.operators import weighted as W
+from wayline.plans import activity as A
+from wayline.plans import areas as AR
 from wayline.plans import jobs as J
 from wayline.plans import reports as RP
 from wayline.sources.tables import table
@@ -370,3 +372,48 @@ def cell_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     cells = _t(spark, root, "cell_inventory")
     snapshots = [r[0] for r in cells.select("file_date").distinct().collect()]
     return RP.cell_coverage_gaps(cells, _t(spark, root, "sa1_boundaries"), snapshots)
+
+
+# ---------------------------------------------------------------- areas
+
+def sa1_suburb_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """The land that each SA1 and suburb share."""
+    return AR.sa1_suburb_overlap(_t(spark, root, "sa1_boundaries"), _t(spark, root, "suburb_boundaries"))
+
+
+# ---------------------------------------------------------------- activity
+
+def home_tours(spark: SparkSession, root: str) -> DataFrame:
+    """Each agent's tours from home and back."""
+    return A.home_tours(_t(spark, root, "trips"), _t(spark, root, "stays"), _t(spark, root, "geo_hierarchy"))
+
+
+def hourly_population_by_sa2(spark: SparkSession, root: str) -> DataFrame:
+    """People in each SA2 in every hour."""
+    return A.hourly_population(_t(spark, root, "stays"), _t(spark, root, "sa1_boundaries"))
+
+
+def site_catchment_daily(spark: SparkSession, root: str) -> DataFrame:
+    """People nearest to each network site, per day."""
+    return A.site_catchment(_t(spark, root, "stays"), _t(spark, root, "cell_inventory")).select(
+        "file_date", "site_id", "snapshot", "agents", "persons", "farthest")
+
+
+def work_attendance(spark: SparkSession, root: str) -> DataFrame:
+    """Workers per day, home and work SA2, and those who travelled to work."""
+    return A.work_attendance(_t(spark, root, "stays"), _t(spark, root, "trips"), _t(spark, root, "geo_hierarchy"))
+
+
+def workplace_access(spark: SparkSession, root: str) -> DataFrame:
+    """Workplaces within 30 minutes of each SA2."""
+    return A.workplace_access(_t(spark, root, "trips"), _t(spark, root, "stays"), _t(spark, root, "geo_hierarchy"))
+
+
+def link_speed_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Speeds on each link by mode, direction and hour."""
+    return A.link_speed_profile(_t(spark, root, "trips"), _t(spark, root, "geo_hierarchy"))
+
+
+def interchange_waits(spark: SparkSession, root: str) -> DataFrame:
+    """Changes between modes of weighted trips, and the waits for them."""
+    return A.interchange_waits(_wtrips(spark, root), _t(spark, root, "sa1_zones"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wayline.operators.trips import WEIGHTED_TRIP_COLUMNS
 from wayline.plans import jobs as J
+from wayline.plans.areas import sa4_outlines
 from wayline.sources import files as IO
 
 
@@ -220,3 +221,9 @@ def read_backfill(spark: SparkSession, out_root: str) -> DataFrame:
     stored = spark.read.option("basePath", root).parquet(f"{root}/run=*/file_date=*")
     return (stored.withColumns({"file_date": F.col("file_date").cast("string"), "run": F.col("run").cast("string")})
             .join(valid, ["file_date", "run"]).select(*WEIGHTED_TRIP_COLUMNS, "file_date"))
+
+
+def run_sa4_outlines(spark: SparkSession, sa1_boundaries_path: str, hierarchy_path: str, out_path: str) -> DataFrame:
+    """The SA4 boundary table, stored as Parquet in place of an earlier one and read back."""
+    sa4_outlines(spark.read.parquet(sa1_boundaries_path), spark.read.parquet(hierarchy_path)).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
