@@ -2,16 +2,39 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+import os
 import tempfile
 import zipfile
+from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 _shipped: set[str] = set()
 
 
+def _tidy(function):
+    """``function``, after which the memory that it has freed goes back to the system.
+
+    A Python worker stays for later tasks, and would otherwise keep what its largest task took.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+        try:
+            yield from function(batches)
+        finally:
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+            if trim:
+                trim(0)
+    return run
+
+
 def map_arrow(df: DataFrame, function, schema: str | StructType) -> DataFrame:
     """``df.mapInArrow`` for a function of this package, which is sent along with the job.
 
@@ -27,4 +50,4 @@ def map_arrow(df: DataFrame, function, schema: str | StructType) -> DataFrame:
                 z.write(file, file.relative_to(package.parent))
         context.addPyFile(archive)
         _shipped.add(context.applicationId)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(_tidy(function), schema)

@@ -12,6 +12,8 @@ from wayline.llm.words import span_hashes
 
 #: The memory that a memo may take, in bytes.
 KEPT_BYTES = 64 << 20
+#: An encoder takes much memory for each piece until its tokens are read off.
+ENCODED_AT_ONCE = 2048
 #: What a remembered piece takes beside its own bytes and tokens.
 _ENTRY_BYTES = 28
 
@@ -77,12 +79,14 @@ class PieceMemo:
     def _learn(self, hashes: np.ndarray, pieces: list[bytes]) -> np.ndarray:
         """Encode new pieces; returns their entries."""
         entry = np.arange(len(self._first) - 1, len(self._first) - 1 + len(pieces), dtype=np.int32)
-        for piece, (ids, ends) in zip(pieces, self._encode([p.decode("utf-8", "replace") for p in pieces]), strict=True):
-            self._ids.extend(ids)
-            self._ends.extend(ends)
-            self._first.append(len(self._ids))
-            self._raw += piece
-            self._begin.append(len(self._raw))
+        for at in range(0, len(pieces), ENCODED_AT_ONCE):
+            some = pieces[at:at + ENCODED_AT_ONCE]
+            for piece, (ids, ends) in zip(some, self._encode([p.decode("utf-8", "replace") for p in some]), strict=True):
+                self._ids.extend(ids)
+                self._ends.extend(ends)
+                self._first.append(len(self._ids))
+                self._raw += piece
+                self._begin.append(len(self._raw))
         order = np.argsort(hashes)
         at = np.searchsorted(self._hashes, hashes[order])
         self._hashes, self._entry = np.insert(self._hashes, at, hashes[order]), np.insert(self._entry, at, entry[order])
