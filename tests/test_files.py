@@ -161,6 +161,16 @@ def test_backfill_picks_up_late_days_and_empties_rerun_days(spark, root, scratch
     assert spark_rows(got) == spark_rows(only.where("file_date = '20200302'"))
 
 
+def test_a_backfill_without_trips_is_an_empty_table(spark, root, scratch):
+    trips = table(spark, root, "trips")
+    _layout(trips.where("file_date = '20200301'").withColumns({"startGeoUnitId": F.lit("0"), "endGeoUnitId": F.lit("0")}), f"{scratch}/trips")
+    _layout(table(spark, root, "agent_weights").select("agentId", "weight", "file_date").where("file_date = '20200301'"), f"{scratch}/weights", "csv")
+    table(spark, root, "geo_hierarchy").write.parquet(f"{scratch}/h")
+    RN.run_trip_period_backfill(spark, f"{scratch}/trips", f"{scratch}/weights", f"{scratch}/h", "20200301", "20200302", f"{scratch}/out")
+    got = RN.read_backfill(spark, f"{scratch}/out")
+    assert got.collect() == [] and got.columns[-1] == "file_date"
+
+
 def test_cell_and_boundary_readers(spark, scratch):
     from wayline.schemas import CELL_FIELDS
 

@@ -86,3 +86,12 @@ def test_quantiles_order_no_whole_group(spark, root):
     windows = _parts(catalog.trip_distance_by_mode(spark, root), "Window")
     over_values = [w for w in windows if re.search(r"windowspecdefinition\([^)]*distance#\d+ ASC", w)]
     assert over_values and all(re.search(r"windowspecdefinition\(_key#\d+, _range#\d+", w) for w in over_values)
+
+
+@pytest.mark.parametrize("name,source", [("trip_distance_by_mode", "trips"), ("leg_duration_quantiles_approx", "trips"), ("home_stay_stats", "stays")])
+def test_quantiles_read_their_input_once(spark, data_dir, name, source):
+    df = getattr(catalog, name)(spark, os.path.join(data_dir, "sf0.001"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    column = {"trips": "startGeoUnitId", "stays": "stay_dur_mins"}[source]
+    assert sum("Scan parquet" in line and column in line for line in plan.splitlines()) == 1

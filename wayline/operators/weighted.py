@@ -14,8 +14,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Ranges of about equally many distinct values into which a group is dealt.
-VALUE_RANGES = 100
+#: How many ranges of values there are for each factor of e: a range spans 0.4 % of its values.
+RANGES_PER_FOLD = 256
 
 
 def expand_by_weight(df: DataFrame, weight: str = "w", id_col: str = "agent_id") -> DataFrame:
@@ -37,23 +37,31 @@ def _fraction(p: float) -> tuple[int, int]:
 
 
 def weighted_histogram(df: DataFrame, keys: list[str], value: str, weight: str) -> DataFrame:
-    """Rows with ``weight >= 1`` summed to one row per group and value (NULL values kept)."""
+    """Rows with ``weight >= 1`` summed to one row per group and value (NULL values kept).
+
+    The last condition always holds. It makes every use of the histogram need
+    both sums, so that Spark finds all uses alike and computes it once.
+    """
     return (df.where(F.col(weight) >= 1)
             .groupBy(*keys, value).agg(F.sum(F.col(weight).cast("long")).alias("_w"),
-                                       F.count(F.lit(1)).alias("_rows")))
+                                       F.count(F.lit(1)).alias("_rows"))
+            .where((F.col("_w") > 0) & (F.col("_rows") > 0)))
+
+
+def value_range(value: Column) -> Column:
+    """The range of values that ``value`` falls into; a greater value never has a lower one."""
+    v = value.cast("double")
+    size = F.least(F.abs(v), F.lit(1e300))
+    return F.when(F.isnan(v), F.lit(1 << 30)).otherwise(F.signum(v).cast("int") * F.floor(F.log1p(size) * RANGES_PER_FOLD).cast("int"))
 
 
 def _with_running_weight(h: DataFrame, value: str, weight: Column) -> DataFrame:
     """Adds ``_cum``, the group's weight at or below each value, and ``_tot``, its whole weight.
 
-    ``h`` has one row per group ``_key`` and value.  The borders of the ranges
-    come from a sketch, which decides only how even they are: a range's rows
-    add to the exact weight of all ranges below it.
+    ``h`` has one row per group ``_key`` and value. Each range of values is
+    ordered by itself and adds to the weight of all ranges below it.
     """
-    levels = F.array(*[F.lit(i / VALUE_RANGES) for i in range(1, VALUE_RANGES)])
-    borders = h.groupBy("_key").agg(F.percentile_approx(value, levels, 10 * VALUE_RANGES).alias("_borders"))
-    below = F.size(F.filter(F.coalesce("_borders", F.array()), lambda b: b < F.col(value)))
-    dealt = h.join(borders, "_key").withColumn("_range", below).drop("_borders")
+    dealt = h.withColumn("_range", F.coalesce(value_range(F.col(value)), F.lit(-(1 << 30))))
     ranges = Window.partitionBy("_key")
     before = ranges.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     sums = (dealt.groupBy("_key", "_range").agg(F.sum(weight).alias("_in"))

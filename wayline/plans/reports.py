@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wayline.functions import routes as R
 from wayline.functions.digests import with_digests
-from wayline.functions.numbers import parse_decimal, truncate_to_int
+from wayline.functions.numbers import parse_decimal, trimmed, truncate_to_int
 from wayline.operators import cells as C
 from wayline.operators import legs as L
 from wayline.operators import spatial as S
@@ -390,7 +390,7 @@ def trip_length_bands(mtrips: DataFrame) -> DataFrame:
 
 def cell_status_by_sa2(zoned: DataFrame) -> DataFrame:
     """Per snapshot, SA2 and normalised status (trimmed, lower case): distinct cells and rows."""
-    status = F.lower(F.trim(F.col("cell_status")))
+    status = F.lower(trimmed(F.col("cell_status")))
     return zoned.groupBy("file_date", "sa2", status.alias("status")).agg(
         F.count_distinct("cgi").alias("cells"), F.count(F.lit(1)).alias("rows"))
 
@@ -420,7 +420,7 @@ def cell_coverage_gaps(cells: DataFrame, sa1_boundaries: DataFrame, snapshots: l
     """
     layer = {"SA1_MAIN16": "sa1"}
     cover = S.zone_layer(sa1_boundaries, "geometry", layer, cell_size)
-    c = C.with_coordinates(cells).where(F.lower(F.trim(F.col("cell_status"))) == "in service")
+    c = C.with_coordinates(cells).where(F.lower(trimmed(F.col("cell_status"))) == "in service")
     c = c.select("file_date", "gda_94_longitude", "gda_94_latitude")
     inside = S.point_in_zone_join(c, cover, F.col("gda_94_longitude"), F.col("gda_94_latitude"), "inner",
                                   cell_size=cell_size)

@@ -208,14 +208,21 @@ def run_trip_period_backfill(spark: SparkSession, trips_root: str, weights_root:
     for i in range(0, len(there), days_per_job):
         group, run = there[i:i + days_per_job], f"r{uuid.uuid4().hex}"
         trips, weights = IO.read_period(spark, trips_root, group), IO.read_weights(spark, weights_root, group)
-        IO.write_days(J.weighted_trips(trips, weights, hierarchy, state=state), f"{out_root.rstrip('/')}/run={run}")
+        rows = J.weighted_trips(trips, weights, hierarchy, state=state)
+        IO.write_days(rows, f"{out_root.rstrip('/')}/run={run}")
+        rows.limit(0).write.mode("ignore").parquet(f"{out_root.rstrip('/')}/_columns")
         spark.createDataFrame([(d, run, turn) for d in group], LEDGER_SCHEMA).write.mode("append").parquet(ledger)
     return todo
 
 
 def read_backfill(spark: SparkSession, out_root: str) -> DataFrame:
-    """The stored backfill: each finished day's rows of its valid run, with ``file_date`` as text."""
+    """The stored backfill: each finished day's rows of its valid run, with ``file_date`` as text.
+
+    Days without trips add nothing; where no day has any, the table is empty.
+    """
     root = out_root.rstrip("/")
+    if not _has_files(spark, f"{root}/run=*/file_date=*"):
+        return spark.read.parquet(f"{root}/_columns").select(*WEIGHTED_TRIP_COLUMNS, "file_date")
     valid = (spark.read.schema(LEDGER_SCHEMA).parquet(f"{root}/_finished")
              .groupBy(F.col("day").alias("file_date")).agg(F.max_by("run", "turn").alias("run")))
     stored = spark.read.option("basePath", root).parquet(f"{root}/run=*/file_date=*")
