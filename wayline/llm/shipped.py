@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import ctypes
-import gc
 import os
 import tempfile
 import zipfile
@@ -27,7 +26,6 @@ def _tidy(function):
         try:
             yield from function(batches)
         finally:
-            gc.collect()
             pa.default_memory_pool().release_unused()
             trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
             if trim:
