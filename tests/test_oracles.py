@@ -7,9 +7,10 @@ import pytest
 from compare import compare, duck
 from wayline.plans import catalog
 from wayline.plans.activity_sql import ACTIVITY_SQL
+from wayline.plans.mobility_sql import MOBILITY_SQL
 from wayline.plans.oracles import ORACLE_SQL
 
-SQL = ORACLE_SQL | ACTIVITY_SQL
+SQL = ORACLE_SQL | ACTIVITY_SQL | MOBILITY_SQL
 NAMES = sorted(SQL)
 
 

@@ -20,6 +20,7 @@ from wayline.operators import weighted as W
 from wayline.plans import activity as A
 from wayline.plans import areas as AR
 from wayline.plans import jobs as J
+from wayline.plans import mobility as M
 from wayline.plans import reports as RP
 from wayline.sources.tables import table
 
@@ -47,10 +48,14 @@ def _leg_points(spark: SparkSession, root: str) -> DataFrame:
     return J.leg_points(_monthly_legs(spark, root))
 
 
-def _monthly_trips(spark: SparkSession, root: str) -> DataFrame:
+def _digested_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted trips where only the equality of nested columns counts."""
     trips = with_digests(_t(spark, root, "trips"))  # before the weights join, which shuffles them
-    return J.monthly_trips(J.weighted_trips(trips, _t(spark, root, "agent_weights"),
-                                            _t(spark, root, "geo_hierarchy"), state=STATE))
+    return J.weighted_trips(trips, _t(spark, root, "agent_weights"), _t(spark, root, "geo_hierarchy"), state=STATE)
+
+
+def _monthly_trips(spark: SparkSession, root: str) -> DataFrame:
+    return J.monthly_trips(_digested_trips(spark, root))
 
 
 def _trip_legs(spark: SparkSession, root: str) -> DataFrame:
@@ -417,3 +422,26 @@ def link_speed_profile(spark: SparkSession, root: str) -> DataFrame:
 def interchange_waits(spark: SparkSession, root: str) -> DataFrame:
     """Changes between modes of weighted trips, and the waits for them."""
     return A.interchange_waits(_wtrips(spark, root), _t(spark, root, "sa1_zones"))
+
+
+# ---------------------------------------------------------------- planning and publication
+
+def od_release(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly flows between areas, none with fewer than ten travellers."""
+    return M.od_release(_digested_trips(spark, root), _t(spark, root, "geo_hierarchy"))
+
+
+def mobility_change_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Travel and time near home per day and SA4, against usual days."""
+    return M.mobility_change(_digested_trips(spark, root), _t(spark, root, "stays"), _t(spark, root, "geo_hierarchy"),
+                             _t(spark, root, "trips"), state=STATE)
+
+
+def time_use_daily(spark: SparkSession, root: str) -> DataFrame:
+    """How residents of each SA2 spend their day."""
+    return M.time_use(_t(spark, root, "stays"), _t(spark, root, "trips"), _t(spark, root, "geo_hierarchy"), _t(spark, root, "sa1_boundaries"))
+
+
+def cell_density_by_sa2(spark: SparkSession, root: str) -> DataFrame:
+    """Cells in service per square degree of each SA2 and snapshot."""
+    return M.cell_density(_t(spark, root, "cell_inventory"), _t(spark, root, "sa1_boundaries"))
