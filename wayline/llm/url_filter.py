@@ -1,7 +1,8 @@
 """URL verdicts by rules, and by boosted trees where no rule fits.
 
 The URLs that rules decide are the labelled examples. Gradient-boosted trees
-over lexical measures of a URL learn from them and judge the rest.
+over lexical measures of a URL, and over how URLs that share a part with it
+were judged, learn from them and judge the rest.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from wayline.llm.shipped import map_arrow
+from wayline.llm.stored import stored
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -43,28 +46,47 @@ def matching_rule(rules: Sequence[tuple[str, str]]) -> Column:
     return F.array_max(F.array(*[fit(*r) for r in rules]))
 
 
-def _suffixes(host: str) -> tuple[str, str]:
-    labels = host.rsplit(".", 2)
-    return labels[-1], ".".join(labels[-2:])
+def _parts() -> dict[str, Column]:
+    """Parts of a URL whose earlier verdicts are evidence for it."""
+    return {"top": F.substring_index("host", ".", -1), "site": F.substring_index("host", ".", -2), "section": F.regexp_extract("path", "^/([^/]*)/", 1)}
 
 
-def _measures(known: dict[str, tuple[int, int]]):
-    """Lexical measures of a URL; ``known`` has for each host suffix how many examples it had and how many were blocked."""
+#: Evidence counts as if so many more URLs with the part were known, half of them blocked.
+_DOUBT = 4
+
+
+def _with_evidence(urls: DataFrame, ruled: DataFrame) -> DataFrame:
+    """Adds ``evidence``: for each part of a URL, the share of blocked ones among all ruled URLs with that part.
+
+    ``urls`` with a ``label`` are ruled themselves and don't count for themselves.
+    """
+    parts = _parts()
+    own = F.when(F.col("label").isNotNull(), 1).otherwise(0)
+    for name, part in parts.items():
+        seen = ruled.groupBy(part.alias(name)).agg(F.count("*").alias("n"), F.count_if(F.col("by.verdict") == "block").alias("blocked"))
+        share = (F.coalesce("blocked", F.lit(0)) - F.coalesce("label", F.lit(0)) + _DOUBT / 2) / (F.coalesce("n", F.lit(0)) - own + _DOUBT)
+        urls = urls.withColumn(name, part).join(seen, name, "left").withColumn(name, share).drop("n", "blocked")
+    return urls.withColumn("evidence", F.array(*parts)).drop(*parts)
+
+
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Appends lexical measures of each URL as ``x``."""
     def one(url: str, host: str, path: str) -> list[float]:
         size = max(len(url), 1)
         entropy = -sum(n / size * math.log2(n / size) for n in Counter(url).values())
         query = url.partition("?")[2].partition("#")[0]
-        seen = [known.get(s, (0, 0)) for s in _suffixes(host)]
         return [len(url), len(host), len(path), host.count("."), host.count("-"), path.count("/"), sum(c.isdigit() for c in url) / size,
-                entropy, len(query.split("&")) if query else 0, float(url.startswith("https")),
-                *[(blocked + 1) / (n + 2) for n, blocked in seen], *[math.log1p(n) for n, _ in seen]]
+                entropy, len(query.split("&")) if query else 0, float(url.startswith("https"))]
+    for batch in batches:
+        texts = [batch.column(c).to_pylist() for c in ("url", "host", "path")]
+        x = [one(url or "", host, path) for url, host, path in zip(*texts, strict=True)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(x, pa.list_(pa.float64()))], [*batch.schema.names, "x"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [batch.column(i).to_pylist() for i in (1, 2, 3)]
-            x = [one(url or "", host, path) for url, host, path in zip(*texts, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(x, pa.list_(pa.float64()))], [*batch.schema.names, "x"])
-    return run
+
+def _measured(urls: DataFrame, ruled: DataFrame) -> DataFrame:
+    rows = _with_evidence(urls, ruled)
+    return map_arrow(rows, _measure, StructType([*rows.schema.fields, StructField("x", ArrayType(DoubleType()))])).withColumn(
+        "x", array_to_vector(F.concat("x", "evidence")))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str = "page_id", url_col: str = "url",
@@ -74,38 +96,30 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str =
     ``rules`` is a short list of (``allow`` or ``block``, ``host/path``); the
     longest that fits decides, and ``block_score`` is NULL there. The trees are
     fitted on at most ``sample_rows`` URLs of each verdict, in hash order of
-    their ids. Without examples of both verdicts all other URLs get the
-    verdict that has examples, or allow.
+    their ids; the verdicts known for parts of a URL are counted over all URLs
+    that a rule decides. Each split of a tree chooses among a third of the
+    measures, so that no single one decides alone. Without examples of both
+    verdicts all other URLs get the verdict that has examples, or allow.
 
     * NULL and a text without ``://`` have an empty host and path.
     * Rows that repeat an id each get a row. Other columns are not read.
     * An empty table gives an empty result.
     """
     urls = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url")).withColumns({"host": url_host("url"), "path": url_path("url")})
-    ruled = urls.withColumn("by", matching_rule(rules))
+    judged = urls.withColumn("by", matching_rule(rules))
+    ruled, open_ = judged.where("by is not null"), judged.where("by is null").drop("by")
     examples = [ruled.where(F.col("by.verdict") == v).orderBy(F.xxhash64("id", "url"), "id", "url").limit(sample_rows) for v in ("block", "allow")]
-    sample = examples[0].union(examples[1]).select("id", "url", "host", "path", F.expr("double(by.verdict = 'block')").alias("label"))
-    seen = sample.select("host", "label").toPandas()
-    kind = f"id {urls.schema['id'].dataType.simpleString()}, url string, host string, path string"
-    count: dict[str, tuple[int, int]] = {}
-    for host, label in zip(seen.host, seen.label, strict=True):
-        for suffix in _suffixes(host):
-            n, blocked = count.get(suffix, (0, 0))
-            count[suffix] = n + 1, blocked + int(label)
-
-    decided = ruled.where("by is not null").select("id", "host", "path", "by.rule", "by.verdict", F.lit(None).cast("double").alias("block_score"))
-    open_ = ruled.where("by is null").select("id", "url", "host", "path")
-    if seen.label.nunique() < 2:
-        only = "block" if len(seen) and seen.label.iloc[0] == 1 else "allow"
-        judged = open_.select("id", "host", "path", F.lit(None).cast("string").alias("rule"), F.lit(only).alias("verdict"),
-                              F.lit(float(only == "block")).alias("block_score"))
+    sample = stored(examples[0].union(examples[1]).select("id", "url", "host", "path", F.expr("int(by.verdict = 'block')").alias("label")))
+    known = [r.label for r in sample.select("label").distinct().collect()]
+
+    if len(known) < 2:
+        score = F.lit(float(known == [1]))
     else:
-        def measured(df: DataFrame, more: str = "") -> DataFrame:
-            return map_arrow(df, _measures(count), f"{kind}{more}, x array<double>").withColumn("x", array_to_vector("x"))
-        model = GBTClassifier(featuresCol="x", labelCol="label", maxIter=trees, maxDepth=3, stepSize=0.2, seed=7).fit(
-            measured(sample, ", label double").select("x", "label").coalesce(2))
-        score = F.element_at("p", 2)
-        judged = (model.transform(measured(open_)).withColumn("p", vector_to_array("probability"))
-                  .select("id", "host", "path", F.lit(None).cast("string").alias("rule"),
-                          F.when(score >= 0.5, "block").otherwise("allow").alias("verdict"), score.alias("block_score")))
-    return decided.union(judged).withColumnRenamed("id", id_col)
+        model = GBTClassifier(featuresCol="x", labelCol="label", maxIter=trees, maxDepth=3, stepSize=0.2, featureSubsetStrategy="onethird", seed=7).fit(
+            _measured(sample, ruled).select("x", "label").coalesce(2))
+        open_ = model.transform(_measured(open_.withColumn("label", F.lit(None).cast("int")), ruled))
+        score = F.element_at(vector_to_array("probability"), 2)
+    decided = ruled.select("id", "host", "path", "by.rule", "by.verdict", F.lit(None).cast("double").alias("block_score"))
+    open_ = open_.select("id", "host", "path", F.lit(None).cast("string").alias("rule"),
+                         F.when(score >= 0.5, "block").otherwise("allow").alias("verdict"), score.alias("block_score"))
+    return decided.union(open_).withColumnRenamed("id", id_col)
