@@ -37,6 +37,8 @@ LEAST_RATIO = 20
 _BUCKET_BITS = 22
 _SHIFT = np.uint64(64 - _BUCKET_BITS)
 _STARTS = (4, 5, 6)
+#: So many pairs of voters are looked at in one step, to bound memory.
+_PAIRS_AT_ONCE = 2_000_000
 _NOT_LETTERS = np.ones(256, dtype=bool)
 _NOT_LETTERS[65:91] = _NOT_LETTERS[97:123] = _NOT_LETTERS[128:] = False
 
@@ -101,24 +103,43 @@ def _alike(text: np.ndarray, voter: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return text[kept], index[voter[kept]], copies
 
 
+def _voters_together(text: np.ndarray, voter: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """On how many texts two voters both speak up: the pairs that do, each voter with itself included.
+
+    Pairs that never meet take no memory, so it doesn't grow with the square of the voters.
+    """
+    by_text = np.argsort(text, kind="stable")
+    voters, n = voter[by_text], np.bincount(text)
+    start = np.cumsum(n) - n
+    order = np.argsort(voter, kind="stable")  # so that equal pairs are found close together
+    partners = np.cumsum(n[text[order]])
+    keys, counts, at = [], [], 0
+    while at < len(order):
+        end = max(at + 1, np.searchsorted(partners, partners[at] + _PAIRS_AT_ONCE))
+        some = order[at:end]
+        many = n[text[some]]
+        which = np.arange(many.sum()) + np.repeat(start[text[some]] - np.cumsum(many) + many, many)
+        key, count = np.unique(np.repeat(voter[some], many) * size + voters[which], return_counts=True)
+        keys.append(key)
+        counts.append(count)
+        at = end
+    key, same = np.unique(np.concatenate(keys), return_inverse=True)
+    return *np.divmod(key, size), np.bincount(same, np.concatenate(counts))
+
+
 def label_posteriors(text: np.ndarray, voter: np.ndarray, texts: int, steps: int = 30) -> np.ndarray:
     """The probability that each of ``texts`` texts is toxic, from votes alone (pairs of a text and who speaks up on it).
 
     Expectation-maximisation over how often each voter speaks up on toxic and
     on clean texts. Correlations of voters beyond what the label explains are
     estimated along the way, and a voter counts the less the more others
-    repeat it; voters that avoid each other repeat nothing. A silent voter abstains, as it may know another language or
+    repeat it; voters that avoid each other or never meet repeat nothing. A silent voter abstains, as it may know another language or
     topic; only the silence of all is held for a clean text.
     """
     text, voter, copies = _alike(text, voter)
     size = len(copies)
-    both = np.zeros((size, size), dtype=np.float32)  # on how many texts two voters speak up
-    order = np.argsort(text, kind="stable")
-    for at in range(0, texts, 1024):
-        some = order[slice(*np.searchsorted(text[order], (at, at + 1024)))]
-        votes = np.zeros((1024, size), dtype=np.float32)
-        votes[text[some] - at, voter[some]] = 1
-        both += votes.T @ votes
+    i, j, both = _voters_together(text, voter, size)
+    single = np.bincount(voter, minlength=size)
     quiet = np.bincount(text, minlength=texts) == 0
     belief = np.where(quiet, 0.05, 0.9)
     for _ in range(steps):
@@ -131,9 +152,13 @@ def label_posteriors(text: np.ndarray, voter: np.ndarray, texts: int, steps: int
         one = np.stack((on_toxic, on_clean, as_toxic, as_clean), axis=1)
         other = np.stack((belief @ belief * on_toxic + belief @ doubt * on_clean - as_toxic,
                           belief @ doubt * on_toxic + doubt @ doubt * on_clean - as_clean, -on_toxic, -on_clean), axis=1)
-        variance = np.maximum(np.diag(both) + (one * other).sum(axis=1), 1e-9)
-        repeated = np.concatenate([np.maximum(both[i:i + 512] + one[i:i + 512] @ other.T, 0) ** 2 @ (copies / variance)
-                                   for i in range(0, size, 512)]) / variance
+        variance = np.maximum(single + (one * other).sum(axis=1), 1e-9)
+        repeated = np.zeros(size)
+        for at in range(0, len(both), _PAIRS_AT_ONCE):
+            some = slice(at, at + _PAIRS_AT_ONCE)
+            shared = np.maximum(both[some] + np.einsum("pk,pk->p", one[i[some]], other[j[some]]), 0) ** 2
+            repeated += np.bincount(i[some], shared * (copies / variance)[j[some]], size)
+        repeated /= variance
         weight = copies / np.maximum(repeated, 1) * np.log(on_toxic / on_clean)
         silence = np.log((belief @ quiet + 0.5) / (toxic + 1)) - np.log((doubt @ quiet + 0.5) / (clean + 1))
         belief = sigmoid(np.log((toxic + 1) / (clean + 1)) + np.bincount(text, weight[voter], texts) + quiet * silence)
