@@ -269,3 +269,29 @@ def test_rows_without_an_id(spark, tmp_path):
     near = embedding_dedup.near_duplicate_vectors(vectors).collect()
     assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in near) == [(0, 0, 0, True)] * 2 + [(50, 1, 50, True), (51, 1, 50, False)]
     assert [r.vec_id for r in exact_search.top_inner_products(vectors, vectors.where("vec_id = 50")).collect()] == [51]
+
+
+def test_url_trees_learn_from_more_than_the_host(spark):
+    """Made-up URLs of hosts that a rule blocks or allows; blocked ones are long and full of digits. The others have unknown hosts."""
+    bad = lambda i: f"/x/{i * 7919 % 10**6:06d}/{i * 104729 % 10**6:06d}?a={i}&b=1&c=2"
+    rows = [f"http://h{i}.{'bad' if i % 2 else 'good'}.net{bad(i) if i % 2 else '/x/tea'}" for i in range(400)]
+    rows += [f"http://n{i}.new{i}.org{bad(i) if i % 2 else '/x/tea'}" for i in range(100)]
+    df = spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")
+    got = {r.page_id: r for r in url_filter.judge_urls(df, [("block", "bad.net/"), ("allow", "good.net/")]).collect()}
+    assert len(got) == 500 and all(got[i].rule is None for i in range(400, 500))
+    assert np.mean([(got[i].verdict == "block") == bool(i % 2) for i in range(400, 500)]) > 0.9
+
+
+def test_voters_that_meet_are_counted_sparsely(monkeypatch):
+    """Equals the product of the vote matrix with itself, also when taken in many small steps."""
+    votes = np.random.default_rng(3).random((60, 25)) < 0.2
+    votes[:, 4] = False
+    votes[5] = False
+    text, voter = np.nonzero(votes)
+    shuffled = np.random.default_rng(4).permutation(len(text))
+    for step in (7, 2_000_000):
+        monkeypatch.setattr(toxicity, "_PAIRS_AT_ONCE", step)
+        i, j, n = toxicity._voters_together(text[shuffled], voter[shuffled], 25)
+        both = np.zeros((25, 25))
+        both[i, j] = n
+        assert (both == votes.T.astype(int) @ votes.astype(int)).all()

@@ -218,14 +218,11 @@ def _grouped_texts(docs: DataFrame, id_col: str, text_col: str, k: int, similari
     texts = stored(sketched.where("mark is not null").groupBy("mark")
                    .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key")).alias("first")))
 
-    # Sets that share a word, as groups: words shared by the same sets form one group.
-    by_word = Window.partitionBy("word")
-    members = stored(sketched.select("mark", "n", F.explode("words").alias("word"))
-                     .withColumns({"least": F.min("mark").over(by_word), "most": F.max("mark").over(by_word)})
-                     .where("least <> most").select("word", "mark", "n").distinct()
-                     .withColumns({"g": F.bit_xor(F.xxhash64("mark")).over(by_word), "members": F.count("*").over(by_word),
-                                   "largest": F.max("n").over(by_word)})
-                     .select("g", "members", "largest", "mark").distinct())
+    # Sets that share a word, as groups: words shared by the same sets form one group. A word is described by one
+    # row, joined back to its sets, so that no task has to hold all sets of a frequent word.
+    held = sketched.select("mark", "n", F.explode("words").alias("word")).distinct()
+    shared = held.groupBy("word").agg(F.bit_xor(F.xxhash64("mark")).alias("g"), F.count("*").alias("members"), F.max("n").alias("largest"))
+    members = stored(held.join(shared.where("members > 1"), "word").select("g", "members", "largest", "mark").distinct())
     wanted = texts.join(members.select("mark").distinct(), "mark").select("first.key", "mark")
     sets = stored(map_arrow(rows.select("key", "text").join(wanted, "key").select("mark", "text"), _set_rows(k),
                             "mark long, n long, set binary, sketch binary"))
