@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from wayline.operators.nearest import nearest_site
+from wayline.operators.nearest import nearest_site, with_nearest_site
 from wayline.operators.outlines import merged_outlines
 from wayline.operators.overlap import shared_areas
 from wayline.plans import runners
@@ -98,3 +98,14 @@ def test_nearest_sites_equal_all_pairs(spark):
            spark.createDataFrame(sites, "k string, x double, y double, site string"), ["k"], "x", "y", "site").collect()}
     expected = {(k, x, y): min((math.sqrt((x - a) * (x - a) + (y - b) * (y - b)), s) for j, a, b, s in sites if j == k) for k, x, y in places if k != "none"}
     assert got == expected
+
+
+def test_places_around_a_dense_town_find_its_nearest_site(spark):
+    """Places in the empty land around a town, far from its many sites, keep their rows and get the same site as by all pairs."""
+    r = random.Random(4)
+    sites = [("k", r.gauss(0, 0.01), r.gauss(0, 0.01), f"s{i:04}") for i in range(1500)] + [("k", 1.0, 1.0, "lone")]
+    places = [("k", r.uniform(-1, 1), r.uniform(-1, 1), i) for i in range(300)]
+    got = with_nearest_site(spark.createDataFrame(places * 2, "k string, x double, y double, i int"),
+                            spark.createDataFrame(sites, "k string, x double, y double, site string"), ["k"], "x", "y", "site").collect()
+    nearest = {i: min((math.sqrt((x - a) * (x - a) + (y - b) * (y - b)), s) for _, a, b, s in sites) for _, x, y, i in places}
+    assert len(got) == 600 and {(g.i, g.distance, g.site) for g in got} == {(i, *best) for i, best in nearest.items()}
