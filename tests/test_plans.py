@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from wayline.operators.legs import explode_segments
 from wayline.plans import catalog
 
 
@@ -95,3 +96,11 @@ def test_quantiles_read_their_input_once(spark, data_dir, name, source):
     plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     column = {"trips": "startGeoUnitId", "stays": "stay_dur_mins"}[source]
     assert sum("Scan parquet" in line and column in line for line in plan.splitlines()) == 1
+
+
+def test_conditions_on_segments_do_not_read_the_route_again(spark):
+    """Parsing is the main cost of segments: conditions on their fields must use what was parsed."""
+    legs = spark.createDataFrame([("F/L1/2020-03-01 01:00:00/2020-03-01 01:01:00/10/0",)], "routeTaken string")
+    seg = explode_segments(legs, [], times=True).where("link is not null and exit > enter and seg_distance > 0")
+    conditions = [line for line in seg._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert seg.count() == 1 and conditions and not any("split(" in c or "RLIKE" in c for c in conditions)
