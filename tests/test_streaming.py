@@ -68,6 +68,19 @@ def test_weighted_trips_stream_counts_each_file_once(spark, scratch):
     assert sorted((r.file_date, r.weight) for r in got.collect()) == [("20200301", 2), ("20200302", 3)]
 
 
+def test_weights_are_not_gathered_for_each_batch(spark, scratch, capsys):
+    """Every micro-batch joins all weights: they are shuffled, as a broadcast would pass through the driver each time."""
+    weights = spark.createDataFrame([("a", "2", "20200301")], "agentId string, weight string, file_date string")
+    hierarchy = spark.createDataFrame([("u1", "1", "1G", "101", "10101")], "geo_hierarchy_base_id string, state string, gcc string, sa4 string, sa3 string")
+    df = spark.createDataFrame([_trip("a", "20200301", 5, ["L1"])], TRIP_SCHEMA)
+    df.write.partitionBy("file_date").parquet(f"{scratch}/in")
+    for q in (SJ.weighted_trips_stream(spark, f"{scratch}/in", df.schema, weights, hierarchy, f"{scratch}/out", f"{scratch}/ckpt"),):
+        q.awaitTermination()
+        capsys.readouterr()
+        q.explain()
+        assert "SortMergeJoin [agentId" in capsys.readouterr().out
+
+
 def test_stay_statistics_stream_updates_a_date_when_late_rows_arrive(spark, scratch):
     hierarchy = spark.createDataFrame(
         [("10101100101", "1", "1G", "101", "10101", "101011001", "Home", "s3", "s4", "g")],

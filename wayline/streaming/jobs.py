@@ -37,6 +37,15 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _weighted(trips: DataFrame, weights: DataFrame, hierarchy: DataFrame, state: str) -> DataFrame:
+    """Weighted trips of a stream, whose every micro-batch joins the weights anew.
+
+    Weights grow with the trips. They are shuffled, as a broadcast would
+    gather all of them on the driver again for each micro-batch.
+    """
+    return J.weighted_trips(trips, weights.hint("merge"), hierarchy, state=state)
+
+
 def weighted_trips_stream(spark: SparkSession, trips_root: str, trip_schema: StructType,
                           weights: DataFrame, hierarchy: DataFrame, out_root: str, checkpoint: str,
                           state: str = "1", files_per_batch: int | None = None,
@@ -48,7 +57,7 @@ def weighted_trips_stream(spark: SparkSession, trips_root: str, trip_schema: Str
     and the checkpoint make each input file count once across restarts.
     """
     trips = _source(spark, trips_root, _with_string_day(trip_schema), files_per_batch)
-    wt = J.weighted_trips(trips, weights, hierarchy, state=state)
+    wt = _weighted(trips, weights, hierarchy, state)
     writer = (wt.writeStream.format("parquet").option("path", out_root)
               .option("checkpointLocation", checkpoint).partitionBy("file_date").outputMode("append"))
     return _start(writer, available_now)
