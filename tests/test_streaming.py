@@ -74,7 +74,8 @@ def test_weights_are_not_gathered_for_each_batch(spark, scratch, capsys):
     hierarchy = spark.createDataFrame([("u1", "1", "1G", "101", "10101")], "geo_hierarchy_base_id string, state string, gcc string, sa4 string, sa3 string")
     df = spark.createDataFrame([_trip("a", "20200301", 5, ["L1"])], TRIP_SCHEMA)
     df.write.partitionBy("file_date").parquet(f"{scratch}/in")
-    for q in (SJ.weighted_trips_stream(spark, f"{scratch}/in", df.schema, weights, hierarchy, f"{scratch}/out", f"{scratch}/ckpt"),):
+    for q in (SJ.weighted_trips_stream(spark, f"{scratch}/in", df.schema, weights, hierarchy, f"{scratch}/out", f"{scratch}/ckpt"),
+              SJ.multimodal_legs_stream(spark, f"{scratch}/in", df.schema, weights, hierarchy, f"{scratch}/legs", f"{scratch}/ckpt2", f"{scratch}/stage")):
         q.awaitTermination()
         capsys.readouterr()
         q.explain()
