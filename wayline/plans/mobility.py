@@ -61,6 +61,11 @@ def od_release(wtrips: DataFrame, hierarchy: DataFrame, least_agents: int = 10,
 
 # ---------------------------------------------------------------- change against usual days
 
+def _each_day(df: DataFrame) -> Column:
+    """A row for each ``file_date`` of ``df``, which are few."""
+    return F.explode(df.agg(F.collect_set("file_date")).scalar())
+
+
 def _usual(value: str, weekday: Column, baseline: Column) -> Column:
     """The lower median of ``value`` over the baseline days with the row's weekday, a handful for each area."""
     days = F.array_sort(F.collect_list(F.when(baseline, F.col(value))).over(Window.partitionBy("sa4", weekday)))
@@ -82,7 +87,7 @@ def mobility_change(wtrips: DataFrame, stays: DataFrame, hierarchy: DataFrame, d
     home = near.join(hierarchy.select(F.col("sa2").alias("home_sa2"), "sa4").distinct(), "home_sa2").groupBy("file_date", "sa4").agg(
         (F.sum(F.col("w") * F.col("stay_dur_mins")) / F.sum("w")).alias("home_mins"))
     # One row for each day and area: small, whatever the number of trips.
-    t = (days.select("file_date").distinct().join(F.broadcast(areas)).join(travel, ["file_date", "sa4"], "left")
+    t = (areas.withColumn("file_date", _each_day(days)).join(travel, ["file_date", "sa4"], "left")
          .join(home, ["file_date", "sa4"], "left").withColumn("travel", F.coalesce("travel", F.lit(0))))
     weekday, baseline = F.dayofweek(F.to_date("file_date", "yyyyMMdd")), F.col("file_date").between(first, last)
     t = t.withColumns({f"usual_{c}": _usual(c, weekday, baseline) for c in ("travel", "home_mins")})
@@ -157,6 +162,6 @@ def cell_density(cells: DataFrame, sa1_boundaries: DataFrame) -> DataFrame:
     c = c.select("file_date", "lac", "cell_id", F.col("gda_94_longitude").alias("x"), F.col("gda_94_latitude").alias("y")).distinct()
     cover = S.zone_layer(sa1_boundaries, "geometry", {"SA2_MAIN16": "sa2"})
     found = S.point_in_zone_join(c, cover, F.col("x"), F.col("y"), "inner").groupBy("file_date", "sa2").agg(F.count_distinct("lac", "cell_id").alias("cells"))
-    every = land.join(F.broadcast(cells.select("file_date").distinct()))  # snapshots are few
+    every = land.withColumn("file_date", _each_day(cells))
     out = every.join(found, ["file_date", "sa2"], "left").withColumn("cells", F.coalesce("cells", F.lit(0)))
     return out.select("file_date", "sa2", "area", "cells", F.try_divide("cells", "area").alias("density"))
